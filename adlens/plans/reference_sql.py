@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what the exact reports return, used to test them."""
+
+ORACLE_SQL: dict[str, str] = {}
