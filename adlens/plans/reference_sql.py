@@ -1,3 +1,373 @@
-"""DuckDB SQL stating what the exact reports return, used to test them."""
+"""DuckDB SQL stating what the exact reports return.
 
-ORACLE_SQL: dict[str, str] = {}
+Each constant is a complete query over views named after the stored tables
+(``adlog_typed``, ``adlog_lines``, ``appdict_lines``, ``appdict_updates``).
+The SQL is written by hand from the report definitions, independently of the
+Spark expressions, so that tests comparing the two catch mistakes in either.
+"""
+
+# --- shared fragments -------------------------------------------------------
+
+# Raw lines split at every comma, kept when they have at least 85 fields.
+_KEPT_LINES = """
+kept AS (
+  SELECT line_id, source_file, received_at, string_split(value, ',') AS f
+  FROM adlog_lines
+  WHERE len(string_split(value, ',')) >= 85
+)"""
+
+
+def _int_tok(i: int) -> str:
+    t = f"f[{i + 1}]"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9０-９]+') "
+        f"THEN coalesce(TRY_CAST(translate({t}, '０１２３４５６７８９', '0123456789') AS INTEGER), 0) ELSE 0 END"
+    )
+
+
+def _dbl_tok(i: int) -> str:
+    t = f"regexp_replace(f[{i + 1}], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    grammar = (
+        "[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)"
+    )
+    return (
+        f"CASE WHEN regexp_full_match({t}, '{grammar}') "
+        f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) ELSE 0.0 END"
+    )
+
+
+# The columns reports need, parsed from kept raw lines.
+_PARSED_LINES = _KEPT_LINES + f""",
+parsed AS (
+  SELECT line_id, source_file,
+    f[12] AS requestdate, f[14] AS appid, f[15] AS appname,
+    f[25] AS provincename, f[26] AS cityname,
+    f[47] AS imei, f[48] AS mac, f[49] AS idfa, f[50] AS openudid, f[51] AS androidid,
+    {_int_tok(2)} AS adorderid, {_int_tok(8)} AS requestmode, {_int_tok(30)} AS iseffective,
+    {_int_tok(31)} AS isbilling, {_int_tok(32)} AS adspacetype, {_int_tok(35)} AS processnode,
+    {_int_tok(39)} AS isbid, {_int_tok(42)} AS iswin,
+    {_dbl_tok(41)} AS winprice, {_dbl_tok(75)} AS adpayment
+  FROM kept
+)"""
+
+_STANDARD = """
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) >= 1)::BIGINT AS raw_requests,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) >= 2)::BIGINT AS valid_requests,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) = 3)::BIGINT AS ad_requests,
+  count(*) FILTER (WHERE coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+                   AND coalesce(adorderid, 0) <> 0)::BIGINT AS bids,
+  count(*) FILTER (WHERE coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1)::BIGINT AS wins,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 2 AND coalesce(iseffective, 0) = 1)::BIGINT AS impressions,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1)::BIGINT AS clicks,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 2 AND coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1)::BIGINT AS media_impressions,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1)::BIGINT AS media_clicks,
+  coalesce(sum(CASE WHEN coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1
+               THEN coalesce(winprice, 0) / 1000 ELSE 0 END), 0)::DOUBLE AS spend,
+  coalesce(sum(CASE WHEN coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1
+               THEN coalesce(adpayment, 0) / 1000 ELSE 0 END), 0)::DOUBLE AS cost"""
+
+_BID = ("(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1 "
+        "AND coalesce(adorderid, 0) <> 0)")
+_WIN = "(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1)"
+
+_CASCADE = f"""
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) IN (1, 2, 3))::BIGINT AS raw_requests,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) IN (2, 3))::BIGINT AS valid_requests,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) = 3)::BIGINT AS ad_requests,
+  count(*) FILTER (WHERE {_BID} OR {_WIN})::BIGINT AS bids,
+  count(*) FILTER (WHERE {_WIN} AND NOT {_BID})::BIGINT AS wins,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) IN (2, 3) AND coalesce(iseffective, 0) = 1)::BIGINT AS impressions,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1)::BIGINT AS clicks,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) IN (2, 3) AND coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1)::BIGINT AS media_impressions,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1)::BIGINT AS media_clicks,
+  coalesce(sum(CASE WHEN {_WIN} THEN coalesce(winprice, 0) / 1000 ELSE 0 END), 0)::DOUBLE AS spend,
+  coalesce(sum(CASE WHEN {_WIN} THEN coalesce(adpayment, 0) / 1000 ELSE 0 END), 0)::DOUBLE AS cost"""
+
+_REQUEST_TIME = ("CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+                 "THEN try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') END")
+
+_DEVICE_ID = "coalesce(nullif(imei, ''), nullif(mac, ''), nullif(idfa, ''), nullif(openudid, ''), nullif(androidid, ''))"
+
+_TAG = "CASE WHEN adspacetype < 10 THEN 'LC0' ELSE 'LC' END || CAST(adspacetype AS VARCHAR)"
+
+_DICT = """
+dict AS (
+  SELECT split_part(value, ':', 1) AS appid, string_split(value, ':')[2] AS appname, line_no AS position
+  FROM appdict_lines WHERE strpos(value, ':') > 0
+),
+latest AS (
+  SELECT appid, arg_max(appname, position) AS appname, max(position) AS position FROM dict GROUP BY appid
+)"""
+
+_STORE = """
+entries AS (
+  SELECT split_part(value, ':', 1) AS appid, string_split(value, ':')[2] AS appname, line_no, 0 AS batch
+  FROM appdict_lines WHERE strpos(value, ':') > 0
+  UNION ALL
+  SELECT split_part(value, ':', 1), string_split(value, ':')[2], line_no, batch
+  FROM appdict_updates WHERE strpos(value, ':') > 0
+),
+store AS (
+  SELECT appid, arg_max(appname, (batch, line_no)) AS appname, CAST(arg_max(batch, (batch, line_no)) AS INTEGER) AS source_batch
+  FROM entries GROUP BY appid
+)"""
+
+
+def _typed_kpis(keys: str, dialect: str = _STANDARD) -> str:
+    return f"SELECT {keys}, {dialect} FROM adlog_typed GROUP BY {keys}"
+
+
+# --- regional metrics ------------------------------------------------------
+
+REGION_KPIS_SQL = _typed_kpis("provincename, cityname")
+REGION_KPIS_CASCADE_SQL = _typed_kpis("provincename, cityname", _CASCADE)
+REGION_KPIS_CASCADE_FROM_LINES_SQL = f"WITH {_PARSED_LINES} SELECT provincename, cityname, {_CASCADE} FROM parsed GROUP BY ALL"
+REGION_KPIS_FROM_LINES_SQL = f"WITH {_PARSED_LINES} SELECT provincename, cityname, {_STANDARD} FROM parsed GROUP BY ALL"
+COMBINED_REGION_KPIS_SQL = f"""
+WITH {_PARSED_LINES},
+both_logs AS (
+  SELECT provincename, cityname, requestmode, processnode, iseffective, isbilling, isbid, iswin, adorderid,
+         winprice, adpayment FROM adlog_typed
+  UNION ALL
+  SELECT provincename, cityname, requestmode, processnode, iseffective, isbilling, isbid, iswin, adorderid,
+         winprice, adpayment FROM parsed
+)
+SELECT provincename, cityname, {_STANDARD} FROM both_logs GROUP BY ALL"""
+REGION_KPIS_BY_HOUR_SQL = f"""
+SELECT provincename, cityname, date_trunc('hour', {_REQUEST_TIME}) AS request_hour, {_STANDARD}
+FROM adlog_typed GROUP BY ALL"""
+REGION_KPIS_BY_HOUR_FROM_LINES_SQL = f"""
+WITH {_PARSED_LINES}
+SELECT provincename, cityname, date_trunc('hour', {_REQUEST_TIME}) AS request_hour, {_STANDARD}
+FROM parsed GROUP BY ALL"""
+DAILY_KPIS_SQL = f"SELECT CAST({_REQUEST_TIME} AS DATE) AS request_day, {_STANDARD} FROM adlog_typed GROUP BY ALL"
+PROVINCE_KPIS_SQL = _typed_kpis("provincename")
+APP_REGION_KPIS_SQL = _typed_kpis("appid, provincename")
+ORDER_KPIS_SQL = _typed_kpis("advertisersid, adorderid")
+ISP_NETWORK_KPIS_SQL = _typed_kpis("ispname, networkmannername")
+TERMINAL_KPIS_SQL = _typed_kpis("client, devicetype, osversion")
+SLOT_TYPE_KPIS_SQL = _typed_kpis("adspacetype")
+REGION_REQUEST_FUNNEL_SQL = """
+SELECT provincename, cityname,
+  count(*) FILTER (WHERE requestmode = 1 AND processnode >= 1)::BIGINT AS raw_requests,
+  count(*) FILTER (WHERE requestmode = 1 AND processnode >= 2)::BIGINT AS valid_requests
+FROM adlog_typed GROUP BY ALL"""
+REGION_KPI_RATES_SQL = f"""
+WITH k AS ({REGION_KPIS_SQL})
+SELECT provincename, cityname, impressions, clicks, bids, wins, raw_requests, valid_requests,
+  CASE WHEN impressions <> 0 THEN clicks / impressions END AS click_rate,
+  CASE WHEN bids <> 0 THEN wins / bids END AS win_rate,
+  CASE WHEN raw_requests <> 0 THEN valid_requests / raw_requests END AS valid_rate
+FROM k"""
+DIALECT_RECONCILIATION_SQL = f"""
+WITH s AS ({REGION_KPIS_SQL}), c AS ({REGION_KPIS_CASCADE_SQL}),
+su AS (UNPIVOT (SELECT provincename, cityname, raw_requests::DOUBLE AS raw_requests, valid_requests::DOUBLE AS valid_requests,
+         ad_requests::DOUBLE AS ad_requests, bids::DOUBLE AS bids, wins::DOUBLE AS wins, impressions::DOUBLE AS impressions,
+         clicks::DOUBLE AS clicks, media_impressions::DOUBLE AS media_impressions, media_clicks::DOUBLE AS media_clicks,
+         spend, cost FROM s)
+       ON raw_requests, valid_requests, ad_requests, bids, wins, impressions, clicks, media_impressions, media_clicks, spend, cost
+       INTO NAME metric VALUE standard_value),
+cu AS (UNPIVOT (SELECT provincename, cityname, raw_requests::DOUBLE AS raw_requests, valid_requests::DOUBLE AS valid_requests,
+         ad_requests::DOUBLE AS ad_requests, bids::DOUBLE AS bids, wins::DOUBLE AS wins, impressions::DOUBLE AS impressions,
+         clicks::DOUBLE AS clicks, media_impressions::DOUBLE AS media_impressions, media_clicks::DOUBLE AS media_clicks,
+         spend, cost FROM c)
+       ON raw_requests, valid_requests, ad_requests, bids, wins, impressions, clicks, media_impressions, media_clicks, spend, cost
+       INTO NAME metric VALUE cascade_value)
+SELECT su.provincename, su.cityname, su.metric, standard_value, cascade_value, standard_value - cascade_value AS difference
+FROM su JOIN cu ON su.provincename IS NOT DISTINCT FROM cu.provincename
+  AND su.cityname IS NOT DISTINCT FROM cu.cityname AND su.metric = cu.metric"""
+WINPRICE_SUMMARY_BY_SLOT_SQL = """
+SELECT adspacetype, count(*)::BIGINT AS won_rows, min(winprice) AS min_winprice, max(winprice) AS max_winprice,
+  avg(winprice) AS avg_winprice, sum(winprice) AS sum_winprice
+FROM adlog_typed WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND winprice IS NOT NULL
+GROUP BY adspacetype"""
+
+# --- geography --------------------------------------------------------------
+
+GEO_COUNTS_SQL = "SELECT provincename, cityname, count(*)::BIGINT AS cnt FROM adlog_typed GROUP BY ALL"
+GEO_COUNTS_FROM_LINES_SQL = f"WITH {_PARSED_LINES} SELECT provincename, cityname, count(*)::BIGINT AS cnt FROM parsed GROUP BY ALL"
+CITY_ORDINALS_SQL = """
+SELECT provincename, cityname,
+  CAST(row_number() OVER (PARTITION BY provincename ORDER BY cityname ASC NULLS FIRST) AS INTEGER) AS city_ordinal
+FROM (SELECT DISTINCT provincename, cityname FROM adlog_typed)"""
+PROVINCE_SORTED_CITY_COUNTS_SQL = f"""
+WITH c AS ({GEO_COUNTS_FROM_LINES_SQL})
+SELECT provincename, cityname, cnt,
+  CAST(row_number() OVER (PARTITION BY provincename ORDER BY cnt DESC, cityname ASC) AS INTEGER) AS rank_in_province
+FROM c"""
+TOP_CITIES_PER_PROVINCE_SQL = f"""
+WITH c AS ({GEO_COUNTS_SQL})
+SELECT * FROM (
+  SELECT provincename, cityname, cnt,
+    CAST(rank() OVER (PARTITION BY provincename ORDER BY cnt DESC) AS INTEGER) AS rank FROM c)
+WHERE rank <= 3"""
+CITY_TRAFFIC_SHARE_SQL = f"""
+WITH c AS ({GEO_COUNTS_SQL})
+SELECT provincename, cityname, cnt, CAST(sum(cnt) OVER (PARTITION BY provincename) AS BIGINT) AS province_cnt,
+  cnt / sum(cnt) OVER (PARTITION BY provincename) AS share
+FROM c"""
+
+# --- ingest audits ------------------------------------------------------------
+
+INGEST_REJECTS_SQL = """
+SELECT line_id, source_file, value, CAST(len(string_split(value, ',')) AS INTEGER) AS n_fields
+FROM adlog_lines WHERE len(string_split(value, ',')) < 85"""
+INGEST_CONTROL_TOTALS_SQL = """
+SELECT source_file, min(received_at) AS received_at, count(*)::BIGINT AS lines_read,
+  count(*) FILTER (WHERE len(string_split(value, ',')) >= 85)::BIGINT AS lines_kept,
+  count(*) FILTER (WHERE len(string_split(value, ',')) < 85)::BIGINT AS lines_dropped
+FROM adlog_lines GROUP BY source_file"""
+LATE_ARRIVAL_AUDIT_SQL = f"""
+WITH {_PARSED_LINES},
+h AS (
+  SELECT source_file,
+    strptime(regexp_extract(source_file, 'dt=([0-9-]+)/hour=([0-9]+)', 1) || ' ' ||
+             regexp_extract(source_file, 'dt=([0-9-]+)/hour=([0-9]+)', 2) || ':00:00', '%Y-%m-%d %H:%M:%S') AS file_hour,
+    date_trunc('hour', {_REQUEST_TIME}) AS line_hour
+  FROM parsed
+)
+SELECT source_file, count(*)::BIGINT AS lines_kept,
+  count(*) FILTER (WHERE line_hour < file_hour)::BIGINT AS late_lines,
+  count(*) FILTER (WHERE line_hour IS NULL)::BIGINT AS unparsed_lines,
+  CAST(max(CASE WHEN line_hour < file_hour THEN date_diff('hour', line_hour, file_hour) END) AS INTEGER) AS max_lateness_hours
+FROM h GROUP BY source_file"""
+LINE_DUPLICATE_AUDIT_SQL = """
+SELECT value, count(*)::BIGINT AS copies, min(line_id) AS min_line_id, max(line_id) AS max_line_id,
+  count(DISTINCT source_file)::BIGINT AS files
+FROM adlog_lines GROUP BY value HAVING count(*) > 1"""
+DEDUPLICATED_LINES_SQL = """
+SELECT line_id, source_file, received_at, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY received_at, line_id) AS rn FROM adlog_lines)
+WHERE rn = 1"""
+
+
+def _audit_rows() -> str:
+    from adlens.schema import LOG_FIELDS
+
+    parts = []
+    for i, (name, kind) in enumerate(LOG_FIELDS):
+        if kind == "int":
+            valid = (f"(regexp_full_match(f[{i + 1}], '[+-]?[0-9０-９]+') AND "
+                     f"TRY_CAST(translate(f[{i + 1}], '０１２３４５６７８９', '0123456789') AS INTEGER) IS NOT NULL)")
+        elif kind == "double":
+            t = f"regexp_replace(f[{i + 1}], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+            valid = (f"regexp_full_match({t}, "
+                     "'[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)')")
+        else:
+            continue
+        parts.append(
+            f"SELECT '{name}' AS field_name, '{kind.upper()}' AS field_type, "
+            f"count(*) FILTER (WHERE f[{i + 1}] = '')::BIGINT AS empty_tokens, "
+            f"count(*) FILTER (WHERE f[{i + 1}] <> '' AND NOT {valid})::BIGINT AS bad_tokens FROM kept"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+LOG_FIELD_TOKEN_AUDIT_SQL = f"WITH {_KEPT_LINES}\n{_audit_rows()}"
+
+# --- dictionary ----------------------------------------------------------------
+
+PARSED_DICTIONARY_SQL = f"WITH {_DICT} SELECT appid, appname, position FROM dict"
+LATEST_DICTIONARY_SQL = f"WITH {_DICT} SELECT appid, appname, position FROM latest"
+DICTIONARY_CONFLICTS_SQL = f"""
+WITH {_DICT}
+SELECT appid, count(*)::BIGINT AS n_lines, count(DISTINCT appname)::BIGINT AS n_names,
+  list_sort(list_distinct(list(appname))) AS names, arg_max(appname, position) AS current_name
+FROM dict GROUP BY appid HAVING count(DISTINCT appname) >= 2"""
+MERGED_DICTIONARY_SQL = f"WITH {_STORE} SELECT appid, appname, source_batch FROM store"
+PUBLISHED_PAIRS_SQL = f"WITH {_STORE} SELECT appid, appname FROM store"
+UNRESOLVED_APP_IDS_SQL = f"""
+WITH {_DICT}
+SELECT appid, count(*)::BIGINT AS rows,
+  count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1)::BIGINT AS impressions
+FROM adlog_typed
+WHERE appid IS NOT NULL AND appid <> '' AND appid NOT IN (SELECT appid FROM dict)
+GROUP BY appid"""
+APP_NAME_DRIFT_SQL = f"""
+WITH {_DICT}
+SELECT l.appid, l.appname AS log_appname, d.appname AS dictionary_appname, count(*)::BIGINT AS rows
+FROM adlog_typed l JOIN latest d ON l.appid = d.appid
+WHERE l.appname IS NOT NULL AND l.appname <> '' AND l.appname <> d.appname
+GROUP BY ALL"""
+TOP_APPS_PER_PROVINCE_SQL = f"""
+WITH {_DICT},
+named AS (
+  SELECT l.provincename, coalesce(nullif(l.appname, ''), d.appname, '不明确') AS app_name
+  FROM adlog_typed l LEFT JOIN latest d ON l.appid = d.appid
+  WHERE l.requestmode = 2 AND l.iseffective = 1
+),
+c AS (SELECT provincename, app_name, count(*)::BIGINT AS impressions FROM named GROUP BY ALL)
+SELECT * FROM (
+  SELECT provincename, app_name, impressions,
+    CAST(rank() OVER (PARTITION BY provincename ORDER BY impressions DESC) AS INTEGER) AS rank FROM c)
+WHERE rank <= 5"""
+MEDIA_REQUESTS_BROADCAST_SQL = f"""
+WITH {_PARSED_LINES}, {_DICT}
+SELECT coalesce(nullif(p.appname, ''), d.appname, '不明确') AS app_name,
+  count(*) FILTER (WHERE requestmode = 1 AND processnode IN (1, 2, 3))::BIGINT AS raw_requests,
+  count(*) FILTER (WHERE requestmode = 1 AND processnode IN (2, 3))::BIGINT AS valid_requests,
+  count(*) FILTER (WHERE requestmode = 1 AND processnode = 3)::BIGINT AS ad_requests
+FROM parsed p LEFT JOIN latest d ON p.appid = d.appid
+WHERE NOT (p.appid = '' AND p.appname = '')
+GROUP BY 1"""
+MEDIA_REQUESTS_STORE_SQL = f"""
+WITH {_PARSED_LINES}, {_STORE}
+SELECT coalesce(nullif(p.appname, ''), d.appname) AS app_name,
+  count(*) FILTER (WHERE requestmode = 1 AND processnode IN (1, 2, 3))::BIGINT AS raw_requests,
+  count(*) FILTER (WHERE requestmode = 1 AND processnode IN (2, 3))::BIGINT AS valid_requests,
+  count(*) FILTER (WHERE requestmode = 1 AND processnode = 3)::BIGINT AS ad_requests
+FROM parsed p LEFT JOIN store d ON p.appid = d.appid
+WHERE NOT (p.appid = '' AND p.appname = '')
+GROUP BY 1"""
+MEDIA_KPIS_WITH_DUPLICATES_SQL = f"""
+WITH {_PARSED_LINES}, {_DICT}
+SELECT p.appid, CASE WHEN d.appid IS NOT NULL THEN d.appname ELSE p.appname END AS newname, {_STANDARD}
+FROM parsed p LEFT JOIN dict d ON p.appid = d.appid
+GROUP BY 1, 2"""
+MEDIA_KPIS_CURRENT_SQL = f"""
+WITH {_DICT}
+SELECT l.appid, CASE WHEN d.appid IS NOT NULL THEN d.appname ELSE l.appname END AS newname, {_STANDARD}
+FROM adlog_typed l LEFT JOIN latest d ON l.appid = d.appid
+GROUP BY 1, 2"""
+
+# --- devices ----------------------------------------------------------------------
+
+DEVICE_TAGS_FROM_LINES_SQL = f"""
+WITH {_PARSED_LINES}
+SELECT {_DEVICE_ID} AS device_id, {_TAG} AS tag, count(*)::BIGINT AS cnt
+FROM parsed WHERE {_DEVICE_ID} IS NOT NULL GROUP BY 1, 2"""
+DEVICES_PER_REGION_SQL = f"""
+SELECT provincename, cityname, count(*)::BIGINT AS rows, count(DISTINCT {_DEVICE_ID})::BIGINT AS devices
+FROM adlog_typed GROUP BY ALL"""
+DEVICE_ACTIVITY_SPAN_SQL = f"""
+SELECT {_DEVICE_ID} AS device_id, count(*)::BIGINT AS rows,
+  count(DISTINCT nullif(appid, ''))::BIGINT AS apps,
+  min({_REQUEST_TIME}) AS earliest_seen, max({_REQUEST_TIME}) AS latest_seen
+FROM adlog_typed WHERE {_DEVICE_ID} IS NOT NULL GROUP BY 1"""
+APP_DAILY_ACTIVE_DEVICES_SQL = f"""
+SELECT appid, CAST({_REQUEST_TIME} AS DATE) AS request_day, count(DISTINCT {_DEVICE_ID})::BIGINT AS devices,
+  count(*)::BIGINT AS rows
+FROM adlog_typed WHERE {_DEVICE_ID} IS NOT NULL GROUP BY 1, 2"""
+HEAVY_DEVICES_SQL = f"""
+WITH d AS (
+  SELECT {_DEVICE_ID} AS device_id, count(*)::BIGINT AS rows, count(DISTINCT nullif(ip, ''))::BIGINT AS distinct_ips
+  FROM adlog_typed WHERE {_DEVICE_ID} IS NOT NULL GROUP BY 1
+)
+SELECT device_id, rows, rank, distinct_ips FROM (
+  SELECT *, CAST(rank() OVER (ORDER BY rows DESC) AS INTEGER) AS rank FROM d)
+WHERE rank <= 100"""
+SESSION_FUNNEL_SQL = """
+WITH s AS (
+  SELECT appid, sessionid, bool_or(requestmode = 1) AS r, bool_or(requestmode = 2) AS v, bool_or(requestmode = 3) AS c
+  FROM adlog_typed GROUP BY appid, sessionid
+)
+SELECT appid, count(*)::BIGINT AS sessions, count(*) FILTER (WHERE r)::BIGINT AS requested,
+  count(*) FILTER (WHERE v)::BIGINT AS shown, count(*) FILTER (WHERE c)::BIGINT AS clicked
+FROM s GROUP BY appid"""
+DEVICE_ID_SOURCE_MIX_SQL = """
+SELECT client,
+  CASE WHEN coalesce(imei, '') <> '' THEN 'imei' WHEN coalesce(mac, '') <> '' THEN 'mac'
+       WHEN coalesce(idfa, '') <> '' THEN 'idfa' WHEN coalesce(openudid, '') <> '' THEN 'openudid'
+       WHEN coalesce(androidid, '') <> '' THEN 'androidid' ELSE 'none' END AS id_source,
+  count(*)::BIGINT AS rows
+FROM adlog_typed GROUP BY ALL"""
