@@ -351,3 +351,17 @@ def approx_winprice_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_top_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.heavy_hitters(tables.typed(spark, tables_dir), "appid", 0.01)
 
+
+
+# ---------------------------------------------------------------- identity
+
+def device_identity_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adlens.operators.identity import identity_graph
+
+    return identity_graph(tables.typed(spark, tables_dir))
+
+
+def device_identity_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adlens.operators.identity import identity_tags
+
+    return identity_tags(tables.typed(spark, tables_dir))
