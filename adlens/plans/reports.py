@@ -365,3 +365,32 @@ def device_identity_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     from adlens.operators.identity import identity_tags
 
     return identity_tags(tables.typed(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- models and samples
+
+def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored effective impressions: the learned chance that the session goes on to a click."""
+    from adlens.operators.models import click_propensity
+
+    scored, _ = click_propensity(tables.typed(spark, tables_dir))
+    return scored
+
+
+def device_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adlens.operators.models import device_segments as segments
+
+    return segments(tables.typed(spark, tables_dir))
+
+
+def bot_device_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adlens.operators.models import bot_devices
+
+    return bot_devices(tables.typed(spark, tables_dir))
+
+
+def sampled_region_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard regional metrics estimated from a 10% sample, with standard errors."""
+    from adlens.operators.sampling import sampled_kpis
+
+    return sampled_kpis(tables.typed(spark, tables_dir), fraction=0.1)
