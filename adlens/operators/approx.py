@@ -1,8 +1,14 @@
 """Approximate statistics with stated error bounds.
 
 Each estimator is a mergeable sketch that Spark combines per task before the
-shuffle (HyperLogLog++ for distinct counts, Greenwald-Khanna style summaries
-for quantiles), so memory per group is fixed however many records it holds.
+shuffle (Apache DataSketches HLL for distinct counts, Greenwald-Khanna style
+summaries for quantiles), so memory per group is bounded however many
+records it holds.
+
+Distinct counts use the DataSketches HLL sketch rather than HyperLogLog++:
+it keeps exact hash coupons while a group is small, so small groups come out
+exact, and with 2^14 registers the relative standard error of large groups is
+about 0.8%, keeping every group well within a 5% bound.
 """
 
 from __future__ import annotations
@@ -15,26 +21,31 @@ from adlens.functions.metrics import win_record
 from adlens.functions.timeparse import request_day
 from adlens.schema import GEO
 
-# HyperLogLog++ relative standard deviation; 1% keeps estimates well within 5%.
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: 14 gives about 0.8% relative standard error.
+HLL_LG_K = 14
 # Quantile summary accuracy; the rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_devices(log: DataFrame, by: list[str] | None = None, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(column, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-NULL values; 0 for none."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("bigint")
+
+
+def approx_devices(log: DataFrame, by: list[str] | None = None, lg_k: int = HLL_LG_K) -> DataFrame:
     """Exact records and estimated distinct devices per group."""
     keys = GEO if by is None else by
-    return log.groupBy(*keys).agg(
+    return log.withColumn("_device", device_id()).groupBy(*keys).agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct(device_id(), rsd).alias("devices_estimate"),
+        distinct_estimate(F.col("_device"), lg_k).alias("devices_estimate"),
     )
 
 
-def approx_devices_per_app_day(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_devices_per_app_day(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     with_ids = log.withColumn("_device", device_id()).where(F.col("_device").isNotNull())
     return with_ids.groupBy("appid", request_day().alias("request_day")).agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("_device", rsd).alias("devices_estimate"),
+        distinct_estimate(F.col("_device"), lg_k).alias("devices_estimate"),
     )
 
 

@@ -1,8 +1,12 @@
 """The lasting app dictionary: one current name per app id, updated in batches.
 
-A version is a table ``appid, appname, source_batch``. Applying a batch
-replaces the names of the ids it holds (its last line per id wins), adds new
-ids and keeps all others, so applying the same batch twice changes nothing.
+A version is a table ``appid, appname, source_batch, position``. Every entry
+carries the batch it came from (0 for the dictionary file) and its line
+position; for each app id the entry with the greatest ``(batch, position)``
+holds the current name. Merging is therefore a per-id "last writer wins":
+applying a batch replaces the names of the ids it holds, adds new ids and
+keeps the others, and applying the same lines again, or a batch split over
+several deliveries, gives the same table.
 """
 
 from __future__ import annotations
@@ -10,32 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.sources.dictionary import latest_entries
+VERSION_COLUMNS = ["appid", "appname", "source_batch", "position"]
 
 
-def initial_version(entries: DataFrame) -> DataFrame:
-    """The first version, built from the dictionary file's entries."""
-    return latest_entries(entries).select("appid", "appname", F.lit(0).alias("source_batch"))
+def _as_version(entries: DataFrame, batch: int | None) -> DataFrame:
+    source = F.col("batch").cast("int") if batch is None else F.lit(batch)
+    return entries.select("appid", "appname", source.alias("source_batch"), F.col("position").cast("bigint"))
 
 
-def apply_batch(current: DataFrame, batch_entries: DataFrame, batch: int) -> DataFrame:
-    """The next version after applying one batch of entries."""
-    updates = latest_entries(batch_entries).select("appid", "appname", F.lit(batch).alias("source_batch"))
-    kept = current.join(updates.select("appid"), "appid", "left_anti")
-    return kept.unionByName(updates)
+def _latest(versions: DataFrame) -> DataFrame:
+    order = F.struct("source_batch", "position")
+    return versions.groupBy("appid").agg(
+        F.max_by("appname", order).alias("appname"),
+        F.max_by("source_batch", order).alias("source_batch"),
+        F.max_by("position", order).alias("position"),
+    )
 
 
-def merged_dictionary(file_entries: DataFrame, batch_entries: DataFrame) -> DataFrame:
-    """The final version in one aggregation: per id, the entry of the latest batch, last line first.
+def initial_version(entries: DataFrame) -> DataFrame:
+    """The first version, from the dictionary file's entries (its last line per id wins)."""
+    return _latest(_as_version(entries, 0))
+
+
+def apply_batch(current: DataFrame, batch_entries: DataFrame, batch: int | None = None) -> DataFrame:
+    """The next version after merging entries of one or more batches.
 
-    Equal to applying every batch in order with :func:`apply_batch`; the file
-    counts as batch 0.
+    ``batch`` labels the entries; without it they carry their own ``batch`` column.
     """
-    everything = file_entries.select("appid", "appname", "position", F.lit(0).alias("batch")).unionByName(
-        batch_entries.select("appid", "appname", "position", F.col("batch").cast("int"))
-    )
-    order = F.struct("batch", "position")
-    return everything.groupBy("appid").agg(
-        F.max_by("appname", order).alias("appname"),
-        F.max_by("batch", order).cast("int").alias("source_batch"),
-    )
+    return _latest(current.select(*VERSION_COLUMNS).unionByName(_as_version(batch_entries, batch)))
+
+
+def merged_dictionary(file_entries: DataFrame, batch_entries: DataFrame) -> DataFrame:
+    """The final version in one aggregation over the file and every batch."""
+    return _latest(_as_version(file_entries, 0).unionByName(_as_version(batch_entries, None)))

@@ -179,7 +179,8 @@ def build_dictionary_versions(spark: SparkSession, dictionary_lines: DataFrame,
     malformed = file_parse.malformed.withColumn("batch", F.lit(0)).unionByName(
         upd_parse.malformed.withColumn("batch", F.col("batch").cast("int"))
     )
-    return spark.read.parquet(paths[-1]), paths, malformed
+    final = spark.read.parquet(paths[-1]).select("appid", "appname", "source_batch")
+    return final, paths, malformed
 
 
 def publish_dictionary(store: DataFrame, client_factory) -> DataFrame:

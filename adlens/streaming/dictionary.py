@@ -1,10 +1,11 @@
 """Applying dictionary update batches as they arrive.
 
 The lasting dictionary is a series of versions under ``root/version=<n>``.
-Version 0 is built from the dictionary file. Each micro-batch of arriving
-update lines produces the next version from the previous one; update batches
-whose number is not above the last one applied are ignored, so a batch
-delivered twice, or a micro-batch replayed after a failure, changes nothing.
+Version 0 is built from the dictionary file. Micro-batch ``n`` of arriving
+update lines merges them into version ``n`` to make version ``n + 1``. The
+merge keeps, per app id, the entry with the greatest (batch, line position),
+so a batch delivered twice, or a micro-batch replayed after a failure,
+changes nothing.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ def write_initial_version(dictionary_lines: DataFrame, root: str) -> None:
 
 
 def current_version(spark: SparkSession, root: str) -> DataFrame:
-    """The latest complete version."""
+    """The latest version: ``appid, appname, source_batch``."""
     versions = spark.read.parquet(root)
     latest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == latest).drop("version")
+    return versions.where(F.col("version") == latest).select("appid", "appname", "source_batch")
 
 
 class UpsertBatches:
@@ -45,13 +46,8 @@ class UpsertBatches:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         current = spark.read.parquet(version_path(self.root, batch_id))
-        applied = current.agg(F.max("source_batch")).first()[0] or 0
-        entries = parse_dictionary(updates).entries.where(F.col("batch") > applied)
-        # A micro-batch holds a few whole update batches; apply them in order.
-        numbers = [r[0] for r in entries.select("batch").distinct().orderBy("batch").collect()]
-        for number in numbers:
-            current = apply_batch(current, entries.where(F.col("batch") == number), int(number))
-        current.write.mode("overwrite").parquet(version_path(self.root, batch_id + 1))
+        merged = apply_batch(current, parse_dictionary(updates).entries)
+        merged.write.mode("overwrite").parquet(version_path(self.root, batch_id + 1))
 
 
 def start_dictionary_upserts(updates: DataFrame, root: str, checkpoint: str, available_now: bool = True,
