@@ -74,12 +74,19 @@ def coerce_int(token: Column) -> Column:
 
 
 def coerce_double(token: Column) -> Column:
-    """Read ``token`` as DOUBLE; anything that is not a floating literal gives 0.0."""
+    """Read ``token`` as DOUBLE; anything that is not a floating literal gives 0.0.
+
+    Spark's cast agrees with the JVM parser on every token it reads as a
+    finite number, so that common case costs one cast. Tokens it rejects or
+    reads as NaN or infinity (it also accepts ``nan`` and ``inf``, and it
+    rejects the f/F/d/D suffix) go through the full grammar check.
+    """
+    fast = token.try_cast("double")
+    finite = fast.isNotNull() & ~F.isnan(fast) & (F.abs(fast) != F.lit(float("inf")))
     trimmed = F.regexp_replace(token, _EDGE_CONTROL, "")
-    # Spark's cast does not take the f/F/d/D type suffix, so it is dropped first.
     unsuffixed = F.regexp_replace(trimmed, r"(?<=[0-9.])[fFdD]\z", "")
-    parsed = F.when(trimmed.rlike(DOUBLE_TOKEN), unsuffixed.try_cast("double"))
-    return F.coalesce(parsed, F.lit(0.0))
+    slow = F.when(trimmed.rlike(DOUBLE_TOKEN), unsuffixed.try_cast("double"))
+    return F.coalesce(F.when(finite, fast).otherwise(slow), F.lit(0.0))
 
 
 def typed_field(fields: Column, index: int) -> Column:

@@ -85,7 +85,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     checkpoint_dir(edges.sparkSession)
     current = edges.select("u", "v").checkpoint(eager=True)
-    previous = _fingerprint(current)
+    previous = None
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
         fingerprint = _fingerprint(current)

@@ -112,7 +112,7 @@ def media_request_counts(typed_lines: DataFrame, dictionary: DataFrame, default:
 def export_media_requests_broadcast(typed_lines: DataFrame, dictionary_lines: DataFrame, output: str) -> DataFrame:
     """Names filled from the dictionary file; one text file of ``(name,List(r, v, a))`` lines."""
     current = latest_entries(parse_dictionary(dictionary_lines).entries)
-    report = media_request_counts(typed_lines, current, media.UNKNOWN_APP)
+    report = materialize(media_request_counts(typed_lines, current, media.UNKNOWN_APP))
     line = F.format_string("(%s,%s)", F.col("app_name"), files.vector_text(REQUEST_COUNTS))
     files.write_formatted(report, output, line, mode="overwrite", single_file=True)
     return report
@@ -123,7 +123,7 @@ def export_media_requests_store(typed_lines: DataFrame, store: DataFrame, output
 
     Fails if ``output`` exists.
     """
-    report = media_request_counts(typed_lines, store.select("appid", "appname"), None)
+    report = materialize(media_request_counts(typed_lines, store.select("appid", "appname"), None))
     lines = files.delimited_lines(report, ["app_name"], REQUEST_COUNTS, as_double=True)
     files.write_text(lines, output, mode="error", single_file=True)
     return report
@@ -151,7 +151,7 @@ def media_kpis_current(log: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def export_device_tags(typed_lines: DataFrame, output: str) -> DataFrame:
-    tags = device_tags(typed_lines)
+    tags = materialize(device_tags(typed_lines))
     files.write_text(device_tag_lines(tags), output, mode="overwrite")
     return tags
 

@@ -301,9 +301,7 @@ def enrich_log_with_app_names(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- devices
 
 def device_tag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tags = jobs.materialize(devices.device_tags(_typed_lines(spark, tables_dir)))
-    jobs.files.write_text(devices.device_tag_lines(tags), work_dir(spark, "device-tags"))
-    return tags
+    return jobs.export_device_tags(_typed_lines(spark, tables_dir), work_dir(spark, "device-tags"))
 
 
 def device_tag_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
