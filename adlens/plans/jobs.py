@@ -183,6 +183,19 @@ def build_dictionary_versions(spark: SparkSession, dictionary_lines: DataFrame,
     return final, paths, malformed
 
 
+def report_malformed(malformed: DataFrame, output: str | None = None) -> int:
+    """Count dictionary lines without a colon, log the count and keep them in ``output``."""
+    import logging
+
+    if output is not None:
+        files.write_parquet(malformed, output, mode="overwrite")
+        count = malformed.sparkSession.read.parquet(output).count()
+    else:
+        count = malformed.count()
+    logging.getLogger(__name__).warning("%d dictionary lines without a colon", count)
+    return count
+
+
 def publish_dictionary(store: DataFrame, client_factory) -> DataFrame:
     """Write every (appid, appname) pair of the final dictionary to a key-value store."""
     pairs = store.select("appid", "appname")

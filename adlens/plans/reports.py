@@ -89,7 +89,10 @@ def typed_log_partition_by_day(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- dictionary
 
 def parse_app_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_dictionary(tables.dictionary_lines(spark, tables_dir)).entries
+    """Dictionary entries; lines without a colon are counted, logged and kept in the work area."""
+    parsed = parse_dictionary(tables.dictionary_lines(spark, tables_dir))
+    jobs.report_malformed(parsed.malformed, work_dir(spark, "dictionary-malformed"))
+    return parsed.entries
 
 
 def latest_app_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,10 +104,11 @@ def app_dictionary_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dictionary_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    final, _, _ = jobs.build_dictionary_versions(
-        spark, tables.dictionary_lines(spark, tables_dir), tables.update_lines(spark, tables_dir),
-        work_dir(spark, "dictionary"),
+    root = work_dir(spark, "dictionary")
+    final, _, malformed = jobs.build_dictionary_versions(
+        spark, tables.dictionary_lines(spark, tables_dir), tables.update_lines(spark, tables_dir), root,
     )
+    jobs.report_malformed(malformed, f"{root}/malformed")
     return final
 
 
