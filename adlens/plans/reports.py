@@ -82,7 +82,9 @@ def typed_log_partition_by_day(spark: SparkSession, tables_dir: str) -> DataFram
 
     out = work_dir(spark, "typed-by-day")
     log = tables.typed(spark, tables_dir).withColumn("request_day", request_day())
-    jobs.files.write_parquet(log.repartition("request_day"), out, partition_by=["request_day"])
+    # No shuffle by day: every task writes its own file per day it holds, so
+    # a day's records are written by all tasks in parallel.
+    jobs.files.write_parquet(log, out, partition_by=["request_day"])
     return spark.read.parquet(out)
 
 

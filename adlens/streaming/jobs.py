@@ -170,12 +170,16 @@ def start_dedup_lines(lines: DataFrame, output: str, checkpoint: str, available_
                       processing_time: str = "1 minute") -> StreamingQuery:
     """Pass each distinct line value downstream once: its earliest copy (then smallest line id).
 
-    Seen values are remembered in the state store, keyed by value, so copies
-    re-sent in later files are dropped after a restart too. Within one
-    micro-batch the earliest copy of a value is chosen explicitly.
+    Seen lines are remembered in the state store, keyed by the SHA-256 of the
+    line rather than the line itself, so state per line is a few dozen bytes
+    however long the line is; copies re-sent in later files are dropped after
+    a restart too. Within one micro-batch the earliest copy of a line is
+    chosen explicitly. State grows with the number of distinct lines; where
+    re-sends are known to stop after some time, a timeout can bound it.
     """
     ship_package(lines.sparkSession)
-    first = lines.groupBy("value").applyInPandasWithState(
+    keyed = lines.withColumn("line_key", F.sha2(F.col("value"), 256))
+    first = keyed.groupBy("line_key").applyInPandasWithState(
         _first_copy, _DEDUP_SCHEMA, "first_line_id long", "append", GroupStateTimeout.NoTimeout
     )
     writer = first.writeStream.format("parquet").option("path", output).outputMode("append")
