@@ -40,10 +40,23 @@ def show_preview(df: DataFrame, order: list[str | Column], n: int = 20) -> None:
 
 # ---------------------------------------------------------------- ingest
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy parsing.
+
+    Only an input read as fewer partitions than the session's parallelism
+    (a few large row groups, say) is redistributed; a large input already
+    has a task per split and is left alone, so it is never shuffled.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def ingest_lines(lines: DataFrame, output: str, longitude_name: str = "longitude",
                  mode: str = "error", quarantine: str | None = None) -> DataFrame:
     """Raw lines to the typed log; optionally keep the dropped lines in ``quarantine``."""
-    typed = ingest.typed_log(lines, longitude_name)
+    typed = ingest.typed_log(spread(lines), longitude_name)
     files.write_parquet(typed, output, mode=mode)
     if quarantine is not None:
         files.write_parquet(ingest.rejected_lines(lines), quarantine, mode=mode)

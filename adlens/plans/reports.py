@@ -162,7 +162,10 @@ def geo_counts_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_ordinals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.city_ordinals(tables.typed(spark, tables_dir))
+    """City ordinals per province; a 50-row preview is shown, ordered by province and ordinal."""
+    report = jobs.materialize(geo.city_ordinals(tables.typed(spark, tables_dir)))
+    jobs.show_preview(report, ["provincename", "city_ordinal"], 50)
+    return report
 
 
 def province_sorted_city_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +185,10 @@ def city_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_request_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.request_funnel(tables.typed(spark, tables_dir))
+    """Raw and valid requests per region; a 20-row preview is shown."""
+    report = jobs.materialize(kpis.request_funnel(tables.typed(spark, tables_dir)))
+    jobs.show_preview(report, ["provincename", "cityname"], 20)
+    return report
 
 
 def region_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +279,12 @@ def media_request_report_store(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def media_kpis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.media_kpis_with_duplicates(_typed_lines(spark, tables_dir), tables.dictionary_lines(spark, tables_dir))
+    """Standard metrics per (appid, dictionary-first name); a 20-row preview is shown."""
+    report = jobs.materialize(
+        jobs.media_kpis_with_duplicates(_typed_lines(spark, tables_dir), tables.dictionary_lines(spark, tables_dir))
+    )
+    jobs.show_preview(report, ["appid", "newname"], 20)
+    return report
 
 
 def media_kpis_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
