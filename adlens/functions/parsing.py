@@ -107,3 +107,13 @@ def typed_columns(fields: Column, longitude_name: str = "longitude") -> list[Col
         name = longitude_name if i == LONGITUDE_INDEX else LOG_FIELDS[i][0]
         cols.append(typed_field(fields, i).alias(name))
     return cols
+
+
+def coerce_int_columns(df, cols: list[str]):
+    """Replace string columns ``cols`` of ``df`` with their INT readings."""
+    return df.withColumns({c: coerce_int(F.col(c)) for c in cols})
+
+
+def coerce_double_columns(df, cols: list[str]):
+    """Replace string columns ``cols`` of ``df`` with their DOUBLE readings."""
+    return df.withColumns({c: coerce_double(F.col(c)) for c in cols})

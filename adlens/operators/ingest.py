@@ -16,6 +16,7 @@ from adlens.functions.parsing import (
     int_token_is_valid,
     split_fields,
     typed_columns,
+    typed_field,
 )
 from adlens.functions.timeparse import REQUEST_DATE_FORM
 from adlens.schema import LOG_FIELDS, N_FIELDS
@@ -50,6 +51,19 @@ def typed_log(lines: DataFrame, longitude_name: str = "longitude", keep: list[st
     return complete_records(lines).select(*carried, *typed_columns(F.col("fields"), longitude_name))
 
 
+def select_fields(df: DataFrame, names: list[str]) -> DataFrame:
+    """Pick log fields by name: from a typed log directly, from split lines by position.
+
+    Only the named fields of split lines are typed, so a report that needs two
+    fields parses two.
+    """
+    if "fields" not in df.columns:
+        return df.select(*names)
+    index = {name: i for i, (name, _) in enumerate(LOG_FIELDS)}
+    index["longitude"] = index.get("longitude", 22)
+    return df.select(*[typed_field(F.col("fields"), index[n]).alias(n) for n in names])
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every line that ingest drops, with its field count."""
     return (

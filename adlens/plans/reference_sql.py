@@ -185,6 +185,7 @@ GROUP BY adspacetype"""
 # --- geography --------------------------------------------------------------
 
 GEO_COUNTS_SQL = "SELECT provincename, cityname, count(*)::BIGINT AS cnt FROM adlog_typed GROUP BY ALL"
+DISTINCT_PROVINCES_SQL = "SELECT DISTINCT provincename FROM adlog_typed"
 GEO_COUNTS_FROM_LINES_SQL = f"WITH {_PARSED_LINES} SELECT provincename, cityname, count(*)::BIGINT AS cnt FROM parsed GROUP BY ALL"
 CITY_ORDINALS_SQL = """
 SELECT provincename, cityname,

@@ -176,6 +176,23 @@ def province_sorted_city_files(spark: SparkSession, tables_dir: str) -> DataFram
     return geo.ranked_city_counts(counts)
 
 
+def count_by_province_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per province and city, written as SQL over the registered log view."""
+    from adlens.sources.views import sql_traffic_counts
+
+    return sql_traffic_counts(spark, tables.typed(spark, tables_dir))
+
+
+def distinct_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The provinces present in the log."""
+    return geo.distinct_values(tables.typed(spark, tables_dir), "provincename")
+
+
+def sort_cities_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All province and city counts, busiest first, ties broken by key."""
+    return geo.by_traffic(geo.traffic_counts(tables.typed(spark, tables_dir)))
+
+
 def top_cities_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.top_cities(tables.typed(spark, tables_dir), 3)
 

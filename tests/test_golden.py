@@ -91,3 +91,17 @@ def test_dictionary_parsing_rules(spark):
         assert "without a colon" in str(err)
     else:
         raise AssertionError("strict parsing accepted a line without a colon")
+
+
+def test_sql_views_and_field_selection(spark):
+    from adlens.functions.parsing import coerce_double_columns, coerce_int_columns
+    from adlens.sources.views import sql_traffic_counts
+
+    log = golden_log(spark)
+    assert_same_rows(rows(sql_traffic_counts(spark, log)), rows(geo.traffic_counts(log)))
+    split = ingest.complete_records(golden_lines(spark))
+    picked = ingest.select_fields(split, ["provincename", "requestmode", "winprice"])
+    assert picked.dtypes == [("provincename", "string"), ("requestmode", "int"), ("winprice", "double")]
+    assert_same_rows(rows(picked), rows(log.select("provincename", "requestmode", "winprice")))
+    raw = spark.createDataFrame([("7", "1e3"), (" 7", "x")], "a string, b string")
+    assert rows(coerce_double_columns(coerce_int_columns(raw, ["a"]), ["b"])) == [(7, 1000.0), (0, 0.0)]
