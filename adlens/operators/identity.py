@@ -101,7 +101,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
 def identity_graph(log: DataFrame) -> DataFrame:
     """One row per identifier: its group, the group's size and the records it appears on."""
-    records = record_nodes(log.select(*DEVICE_ID_COLUMNS)).checkpoint(eager=True)
+    records = record_nodes(log.select(*DEVICE_ID_COLUMNS))
     per_node = records.select(F.explode("labels").alias("node")).groupBy("node").agg(F.count("*").alias("rows"))
     linked = connected_components(star_edges(records))
     nodes = per_node.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))

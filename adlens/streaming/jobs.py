@@ -154,16 +154,36 @@ def start_late_arrival_monitor(lines: DataFrame, output: str, checkpoint: str, a
 # ---------------------------------------------------------------- deduplication
 
 _DEDUP_SCHEMA = "line_id long, source_file string, received_at timestamp, value string"
+_KEYED_SCHEMA = "line_id long, source_file string, received_at timestamp, value string, line_key string"
+_ORDER = ["received_at", "line_id"]
+
+
+def _earliest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep the earliest copy of each line within every Arrow batch, before the shuffle.
+
+    A line re-sent many times then crosses the shuffle at most once per batch.
+    """
+    for pdf in batches:
+        yield pdf.sort_values(_ORDER, kind="stable").drop_duplicates("line_key", keep="first")
 
 
 def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a line value the first time it is seen; remember it."""
+    """Emit the earliest copy of a line the first time it is seen; remember it.
+
+    The group's rows are read batch by batch and only the best row is kept,
+    so memory stays at one batch however many copies arrive together.
+    """
     if state.exists:
+        for _ in batches:
+            pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["received_at", "line_id"], kind="stable").head(1)
-    state.update((int(first["line_id"].iloc[0]),))
-    yield first[["line_id", "source_file", "received_at", "value"]]
+    best = None
+    for pdf in batches:
+        candidate = pdf.sort_values(_ORDER, kind="stable").head(1)
+        if best is None or tuple(candidate[_ORDER].iloc[0]) < tuple(best[_ORDER].iloc[0]):
+            best = candidate
+    state.update((int(best["line_id"].iloc[0]),))
+    yield best[["line_id", "source_file", "received_at", "value"]]
 
 
 def start_dedup_lines(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True,
@@ -173,13 +193,16 @@ def start_dedup_lines(lines: DataFrame, output: str, checkpoint: str, available_
     Seen lines are remembered in the state store, keyed by the SHA-256 of the
     line rather than the line itself, so state per line is a few dozen bytes
     however long the line is; copies re-sent in later files are dropped after
-    a restart too. Within one micro-batch the earliest copy of a line is
-    chosen explicitly. State grows with the number of distinct lines; where
-    re-sends are known to stop after some time, a timeout can bound it.
+    a restart too. Copies are first reduced per Arrow batch on the map side,
+    and within one micro-batch the earliest copy of a line is chosen
+    explicitly. State grows with the number of distinct lines; where re-sends
+    are known to stop after some time, a timeout can bound it.
     """
     ship_package(lines.sparkSession)
-    keyed = lines.withColumn("line_key", F.sha2(F.col("value"), 256))
-    first = keyed.groupBy("line_key").applyInPandasWithState(
+    keyed = lines.select("line_id", "source_file", "received_at", "value",
+                         F.sha2(F.col("value"), 256).alias("line_key"))
+    reduced = keyed.mapInPandas(_earliest_per_batch, _KEYED_SCHEMA)
+    first = reduced.groupBy("line_key").applyInPandasWithState(
         _first_copy, _DEDUP_SCHEMA, "first_line_id long", "append", GroupStateTimeout.NoTimeout
     )
     writer = first.writeStream.format("parquet").option("path", output).outputMode("append")
