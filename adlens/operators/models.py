@@ -37,19 +37,29 @@ def _held_out(key: str, test_share: float) -> F.Column:
 # ---------------------------------------------------------------- click propensity
 
 def impression_examples(log: DataFrame) -> DataFrame:
-    """Effective impressions with ``label`` 1 when their session holds an effective click.
+    """Effective impressions with ``label`` 1 when an effective click follows in the same session.
 
-    Sessions are reduced to one flag each before the join.
+    A click follows an impression when its request time is not earlier; when
+    either time does not parse, any click in the session counts. Sessions are
+    reduced to one row (click count, latest click time) before the join.
     """
-    clicked = (
+    clicks = (
         log.where((F.col("requestmode") == 3) & effective())
-        .select("sessionid").distinct().withColumn("clicked", F.lit(1.0))
+        .groupBy("sessionid")
+        .agg(F.count("*").alias("clicks"), F.max(request_time()).alias("last_click"))
     )
     shown = log.where((F.col("requestmode") == 2) & effective()).select(
         "sessionid", "appid", "provincename", "adspacetype", "client", "devicetype", "networkmannername",
-        "ispname", F.hour(request_time()).alias("hour"), F.coalesce("adprice", F.lit(0.0)).alias("adprice"),
+        "ispname", request_time().alias("shown_at"), F.coalesce("adprice", F.lit(0.0)).alias("adprice"),
+    ).withColumn("hour", F.hour("shown_at"))
+    followed = F.col("clicks").isNotNull() & (
+        F.col("shown_at").isNull() | F.col("last_click").isNull() | (F.col("last_click") >= F.col("shown_at"))
+    )
+    return (
+        shown.join(clicks, "sessionid", "left")
+        .withColumn("label", F.when(followed, 1.0).otherwise(0.0))
+        .drop("clicks", "last_click", "shown_at")
     )
-    return shown.join(clicked, "sessionid", "left").withColumn("label", F.coalesce("clicked", F.lit(0.0))).drop("clicked")
 
 
 _CLICK_INPUTS = ["appid", "provincename", "adspacetype", "client", "devicetype", "networkmannername", "ispname", "hour"]
