@@ -372,3 +372,30 @@ SELECT client,
        WHEN coalesce(androidid, '') <> '' THEN 'androidid' ELSE 'none' END AS id_source,
   count(*)::BIGINT AS rows
 FROM adlog_typed GROUP BY ALL"""
+
+# --- app coverage --------------------------------------------------------------------
+
+APP_HOURLY_FUNNEL_SQL = f"""
+WITH {_DICT}
+SELECT coalesce(nullif(l.appname, ''), d.appname, '不明确') AS app_name,
+  date_trunc('hour', {_REQUEST_TIME.replace('requestdate', 'l.requestdate')}) AS request_hour,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) IN (1, 2, 3))::BIGINT AS raw_requests,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) IN (2, 3))::BIGINT AS valid_requests,
+  count(*) FILTER (WHERE coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) = 3)::BIGINT AS ad_requests
+FROM adlog_typed l LEFT JOIN latest d ON l.appid = d.appid
+GROUP BY 1, 2"""
+DICTIONARY_COVERAGE_SQL = f"""
+WITH {_DICT},
+known AS (SELECT DISTINCT appid FROM dict),
+r AS (
+  SELECT CAST({_REQUEST_TIME} AS DATE) AS request_day, appid IN (SELECT appid FROM known) AS hit,
+    coalesce(requestmode = 2 AND iseffective = 1, false) AS shown
+  FROM adlog_typed
+)
+SELECT request_day, count(*)::BIGINT AS rows, count(*) FILTER (WHERE hit)::BIGINT AS resolved_rows,
+  count(*) FILTER (WHERE hit) / count(*) AS row_share,
+  count(*) FILTER (WHERE shown)::BIGINT AS impressions,
+  count(*) FILTER (WHERE shown AND hit)::BIGINT AS resolved_impressions,
+  CASE WHEN count(*) FILTER (WHERE shown) > 0
+       THEN count(*) FILTER (WHERE shown AND hit) / count(*) FILTER (WHERE shown) END AS impression_share
+FROM r GROUP BY request_day"""

@@ -426,3 +426,47 @@ def sampled_region_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     from adlens.operators.sampling import sampled_kpis
 
     return sampled_kpis(tables.typed(spark, tables_dir), fraction=0.1)
+
+
+# ---------------------------------------------------------------- app coverage
+
+def app_hourly_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cascade request funnel per resolved app name and request hour, from the typed log.
+
+    The name is the record's own if not empty, else the dictionary's current
+    name, else '不明确'. Records are counted per (appid, appname, hour) first,
+    so the dictionary join sees distinct triples.
+    """
+    from adlens.functions.metrics import metric_aggregates
+    from adlens.functions.timeparse import request_hour
+
+    counts = ["raw_requests", "valid_requests", "ad_requests"]
+    log = tables.typed(spark, tables_dir).withColumn("request_hour", request_hour())
+    per_app = log.groupBy("appid", "appname", "request_hour").agg(*metric_aggregates("cascade", counts))
+    current = latest_entries(tables.dictionary_entries(spark, tables_dir))
+    named = media.fill_app_names(per_app, current, default=media.UNKNOWN_APP)
+    return named.groupBy("app_name", "request_hour").agg(*[F.sum(c).alias(c) for c in counts])
+
+
+def dictionary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request day: records and effective impressions, and the share whose app id the dictionary knows."""
+    from adlens.functions.timeparse import request_day
+
+    log = tables.typed(spark, tables_dir)
+    shown = (F.col("requestmode") == 2) & (F.col("iseffective") == 1)
+    per_app = log.groupBy("appid", request_day().alias("request_day")).agg(
+        F.count("*").alias("rows"), F.count_if(shown).alias("impressions"))
+    known = tables.dictionary_entries(spark, tables_dir).select("appid").distinct().withColumn("known", F.lit(True))
+    flagged = per_app.join(known, "appid", "left")
+    hit = F.col("known").isNotNull()
+    totals = flagged.groupBy("request_day").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(hit, F.col("rows")).otherwise(0)).alias("resolved_rows"),
+        F.sum("impressions").alias("impressions"),
+        F.sum(F.when(hit, F.col("impressions")).otherwise(0)).alias("resolved_impressions"),
+    )
+    return totals.select(
+        "request_day", "rows", "resolved_rows", (F.col("resolved_rows") / F.col("rows")).alias("row_share"),
+        "impressions", "resolved_impressions",
+        F.when(F.col("impressions") > 0, F.col("resolved_impressions") / F.col("impressions")).alias("impression_share"),
+    )

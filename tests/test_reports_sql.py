@@ -57,6 +57,10 @@ CASES = {
     "heavy_devices_top100": sql.HEAVY_DEVICES_SQL,
     "session_funnel_by_app": sql.SESSION_FUNNEL_SQL,
     "device_id_source_mix": sql.DEVICE_ID_SOURCE_MIX_SQL,
+    "count_by_province_city": sql.GEO_COUNTS_SQL,
+    "distinct_provinces": sql.DISTINCT_PROVINCES_SQL,
+    "app_hourly_funnel": sql.APP_HOURLY_FUNNEL_SQL,
+    "dictionary_coverage": sql.DICTIONARY_COVERAGE_SQL,
 }
 
 
