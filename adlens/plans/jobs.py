@@ -47,10 +47,12 @@ def spread(df: DataFrame) -> DataFrame:
     (a few large row groups, say) is redistributed; a large input already
     has a task per split and is left alone, so it is never shuffled.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local context (Spark Connect) keep the input as it is
+        return df
+    return df.repartition(parallelism) if partitions < parallelism else df
 
 
 def ingest_lines(lines: DataFrame, output: str, longitude_name: str = "longitude",
