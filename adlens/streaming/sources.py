@@ -16,6 +16,7 @@ UPDATES_SCHEMA = T.StructType([
 
 def _file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None,
                  fmt: str) -> DataFrame:
+    """Files under ``path`` (partition folders included) as a stream with ``schema``'s columns."""
     reader = (
         spark.readStream.format(fmt).schema(schema)
         # Files are taken oldest first; a file older than the newest by more
