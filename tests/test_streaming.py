@@ -114,3 +114,19 @@ def test_dictionary_upserts_ignore_redelivered_batches(spark, scratch):
         jobs.run(stream_dict.start_dictionary_upserts(read_update_stream(spark, landing, 1), root, ckpt))
     got = rows(stream_dict.current_version(spark, root))
     assert sorted(got) == [("a1", "", 2), ("a2", "Deux", 1), ("a3", "Drei", 2)]
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    from adlens.streaming.sinks import compact_changelog
+
+    lines, out = _run(spark, scratch, jobs.start_device_tags)
+    keys = ["device_id", "tag"]
+    compact_changelog(spark, out, keys, f"{scratch}/snapshot")
+    # One more arrival after the snapshot: a repeat of the first lines.
+    extra = lines.orderBy("line_id").limit(40)
+    extra.write.mode("append").parquet(f"{scratch}/landing")
+    jobs.run(jobs.start_device_tags(read_line_stream(spark, f"{scratch}/landing", 1), out, f"{scratch}/checkpoint"))
+    everything = lines.unionByName(extra)
+    expected = rows(devices.device_tags(ingest.typed_log(everything)))
+    assert_same_rows(rows(read_changelog(spark, out, keys, snapshot=f"{scratch}/snapshot")), expected)
+    assert_same_rows(rows(read_changelog(spark, out, keys)), expected)
