@@ -38,3 +38,15 @@ def test_text_ingest_then_reports(spark, scratch):
     report = commands.media_file_job(spark, f"{scratch}/raw", f"{scratch}/dict.txt", f"{scratch}/media", text=True)
     assert {r.app_name for r in report.collect()} == {"News", "Daily", "Game", "不明确", "Solo", "Kept", ""}
     assert len(glob.glob(f"{scratch}/media/part-*")) == 1
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from tests.conftest import data_dir
+
+    typed = f"{data_dir('odd')}/adlog_typed.parquet"
+    commands.main(["geo-json", typed, f"{scratch}/geo"])
+    written = spark.read.json(f"{scratch}/geo")
+    assert written.agg({"cnt": "sum"}).first()[0] == spark.read.parquet(typed).count()
+    commands.main(["dictionary-upsert", f"{data_dir('odd')}/appdict_lines.parquet",
+                   f"{data_dir('odd')}/appdict_updates.parquet", f"{scratch}/dict"])
+    assert os.path.isdir(f"{scratch}/dict/malformed")
