@@ -10,8 +10,10 @@ Three name policies exist, all left outer equi-joins on ``appid``:
   name and keeps the log name on a miss.
 
 The dictionary side is broadcast only when its row count is checked to be
-under ``max_broadcast_rows``; otherwise Spark joins by shuffle and adaptive
-execution splits hot app ids (one app may hold a large share of the log).
+under ``max_broadcast_rows`` (or the session setting
+``spark.adlens.maxBroadcastRows``); otherwise Spark joins by shuffle and
+adaptive execution splits hot app ids (one app may hold a large share of the
+log).
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ def sized_for_broadcast(df: DataFrame, max_rows: int) -> bool:
 
 def _dictionary_side(dictionary: DataFrame, broadcast: bool | str, max_rows: int) -> DataFrame:
     if broadcast == "auto":
-        broadcast = sized_for_broadcast(dictionary, max_rows)
+        configured = dictionary.sparkSession.conf.get("spark.adlens.maxBroadcastRows", None)
+        broadcast = sized_for_broadcast(dictionary, int(configured) if configured else max_rows)
     return F.broadcast(dictionary) if broadcast else dictionary
 
 
