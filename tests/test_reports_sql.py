@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from adlens.plans import reference_sql as sql
+from adlens.plans import report_sql as sql
 from adlens.plans import reports
 from tests.conftest import assert_same_rows, data_dir, duck, rows
 
