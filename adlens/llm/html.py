@@ -63,6 +63,8 @@ LABELLED_BLOCKS = (
     (0, 1, 9, 0.0, 20, 0.0, 70, 0.0, 1), (0, 1, 1, 0.0, 90, 0.0, 60, 0.0, 1), (0, 1, 2, 0.0, 1, 0.0, 12, 0.0, 1),
     (0, 1, 140, 0.0, 2, 0.0, 0, 0.0, 1), (0, 1, 60, 0.2, 60, 0.0, 80, 0.0, 1), (0, 1, 5, 1.0, 70, 0.0, 60, 0.0, 1),
     (0, 1, 3, 0.0, 0, 0.0, 0, 0.0, 1), (0, 1, 12, 0.0, 2, 1.0, 12, 0.0, 1), (0, 1, 4, 1.0, 4, 1.0, 4, 1.0, 1),
+    (0, 1, 5, 0.0, 0, 0.0, 2, 1.0, 1), (0, 1, 6, 0.2, 4, 1.0, 0, 0.0, 1), (0, 1, 5, 0.0, 12, 0.0, 30, 0.0, 1),
+    (0, 1, 6, 0.0, 1, 0.0, 1, 0.0, 1), (0, 1, 6, 1.0, 5, 0.0, 5, 0.0, 1), (0, 1, 8, 0.9, 70, 0.0, 4, 1.0, 1),
     # articles without one: long blocks, and short ones between them
     (0, 0, 80, 0.0, 2, 1.0, 70, 0.0, 1), (0, 0, 60, 0.1, 90, 0.0, 50, 0.0, 1), (0, 0, 25, 0.0, 60, 0.0, 3, 1.0, 1),
     (0, 0, 40, 0.0, 0, 0.0, 0, 0.0, 1), (0, 0, 18, 0.0, 16, 0.0, 0, 0.0, 1), (0, 0, 4, 0.0, 60, 0.0, 70, 0.0, 1),
