@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from adlens.llm.bpe import decode_ids, encode_texts, load_ranks
 from adlens.llm.exact import exact_duplicates
 from adlens.llm.html import extract_main_text
+from adlens.llm.labels import held_out
 from adlens.llm.lines import drop_frequent_lines
+from adlens.llm.quality import score_quality
 from adlens.llm.sharding import shuffle_into_shards
-
+from adlens.llm.toxicity import score_toxicity
 
 #: Rank file, inside the tokenizer folder, that documents are encoded with.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -26,6 +28,28 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+#: Scores from which a document counts as good, and as toxic.
+GOOD, TOXIC = 0.3, 0.5
+
+
+def with_decision(scored: DataFrame, threshold: float) -> DataFrame:
+    """Scores with the decision they lead to, and whether the row was held out from training."""
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return with_decision(score_quality(docs, table(spark, tables_dir, "labels")), GOOD)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return with_decision(score_toxicity(docs, table(spark, tables_dir, "labels")), TOXIC)
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact_duplicates(table(spark, tables_dir, "documents"))
