@@ -16,9 +16,19 @@ from adlens.session import ship_package
 BATCH_BYTES = 4 << 20
 
 
+def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The slices ``flat[start : start + length]``, one after another."""
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return flat[np.arange(total) + np.repeat(starts - ends + lengths, lengths)]
+
+
 def bounded(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of the batch, each with about ``limit`` bytes in ``column``."""
-    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    """Consecutive slices of the batch, each with about ``limit`` bytes of text or numbers in ``column``."""
+    values = batch[column]
+    lengths = pc.binary_length(values) if not pa.types.is_list(values.type) else pc.list_value_length(values)
+    width = values.type.value_type.bit_width // 8 if pa.types.is_list(values.type) else 1
+    sizes = lengths.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) * width
     group = (np.cumsum(sizes) - sizes) // limit
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from adlens.llm.batches import map_column
+from adlens.llm.batches import bounded, gather, map_column
 
 #: Split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,13 +80,6 @@ class PairTable:
         return out.reshape(left.shape)
 
 
-def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The slices ``flat[start : start + length]``, one after another."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return flat[np.arange(total) + np.repeat(starts - ends + lengths, lengths)]
-
-
 def offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
@@ -222,7 +215,7 @@ def decode_ids(encoded: DataFrame, ranks: Broadcast, ids_col: str = "ids", bytes
     """``encoded`` with the bytes that its token ids stand for in a further column."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = ranks.value.codec.decode
-        for batch in batches:
+        for batch in chain.from_iterable(bounded(whole, ids_col) for whole in batches):
             counts = pc.list_value_length(batch[ids_col]).fill_null(0).to_numpy(zero_copy_only=False)
             data, sizes = decode(batch[ids_col].flatten().to_numpy())
             ends = offsets(sizes)[offsets(counts)]

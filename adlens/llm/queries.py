@@ -16,6 +16,7 @@ from adlens.llm.exact import exact_duplicates
 from adlens.llm.html import extract_main_text
 from adlens.llm.labels import held_out
 from adlens.llm.lines import drop_frequent_lines
+from adlens.llm.near import near_duplicates
 from adlens.llm.quality import score_quality
 from adlens.llm.sharding import shuffle_into_shards
 from adlens.llm.toxicity import score_toxicity
@@ -55,6 +56,11 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_duplicates(table(spark, tables_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates(table(spark, tables_dir, "documents").select("doc_id", "text"), size=4)
+
+
 def frequent_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
     return drop_frequent_lines(table(spark, tables_dir, "documents")).select(
