@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.bpe import decode_ids, encode_texts, load_ranks
+from adlens.llm.decontaminate import find_leaks
 from adlens.llm.exact import exact_duplicates
 from adlens.llm.html import extract_main_text
 from adlens.llm.labels import held_out
@@ -61,6 +62,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(table(spark, tables_dir, "documents").select("doc_id", "text"), size=4)
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def frequent_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
     return drop_frequent_lines(table(spark, tables_dir, "documents")).select(
