@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ BLOCK = 1 << 19
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, bands``; the last three are NULL for texts without words."""
+    """``doc_id, n_shingles, set_a, set_b, bands``; ``set_a`` and ``set_b`` are NULL for texts without words."""
 
     def make():
         known = Words()
@@ -78,6 +78,8 @@ def linked_sets(shingles: np.ndarray, counts: np.ndarray, similarity: int = SIMI
         own = place[start : start + n]
         own = own[holders[own] > 1]
         start += n
+        if not len(own):
+            continue
         common = np.bincount(gather(owners, first[own], holders[own]), minlength=len(counts))[:i]
         links = np.flatnonzero(100 * common >= similarity * (n + counts[:i] - common))
         if len(links):
@@ -86,8 +88,11 @@ def linked_sets(shingles: np.ndarray, counts: np.ndarray, similarity: int = SIMI
     return root
 
 
-def _blocks(clusters: DataFrame) -> DataFrame:
-    """``node`` and the task (``cluster, a, b``) or tasks in which its text is compared."""
+def _tasks(clusters: DataFrame) -> DataFrame:
+    """``node`` and the task (``cluster, a, b``) or tasks in which its set is compared.
+
+    Small clusters are packed together; their tasks have no cluster.
+    """
     weights = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
     total = clusters.agg(F.sum("n_shingles")).first()[0] or 0
     packs = -(-total // BLOCK) + 1
@@ -103,49 +108,61 @@ def _blocks(clusters: DataFrame) -> DataFrame:
     return sized.select("node", F.explode(F.when(F.col("blocks") == 1, small).otherwise(large)).alias("task")).select("node", "task.*")
 
 
-def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
+def similar_sets(
+    signed: DataFrame,
+    contents: DataFrame,
+    read: Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]],
+    similarity: int,
+    folder: str,
+) -> DataFrame:
+    """``set_a, set_b, component`` for every distinct set of ``signed``.
 
-    ``component_id`` is the least id reachable over links, and only that document
-    is kept. NULL, empty and blank texts are linked with nothing. Rows that share
-    an id are one document. Rows without an id are kept and have no component.
+    ``signed`` holds ``node, n_shingles, set_a, set_b, bands``. A set goes by its
+    least node, and a component by its least set. ``contents`` holds ``node`` and
+    ``content``, from which ``read`` makes the shingles and their counts.
+    Intermediate tables are written to ``folder``.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "near")
-    signatures(docs.select(F.col("doc_id").cast("long"), "text"), size).write.parquet(f"{folder}/signatures")
-    signed = spark.read.parquet(f"{folder}/signatures")
-    known = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-
-    sets = known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
-    nodes = known.join(sets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    keys = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("key"))
+    spark = signed.sparkSession
+    sets = signed.groupBy("set_a", "set_b").agg(F.min("node").alias("node"))
+    nodes = signed.join(sets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "set_a", "set_b"])
+    keys = nodes.select("node", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").drop("most")
     edges = join_hot(keys, buckets, ["key"], "node").where("node != least").select(F.col("node").alias("u"), F.col("least").alias("v"))
     clusters = connected_components(edges.distinct()).withColumnRenamed("component", "cluster")
-    weighted = clusters.join(nodes.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n_shingles")), "node")
-    weighted.write.parquet(f"{folder}/clusters")
-    tasks = _blocks(spark.read.parquet(f"{folder}/clusters"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by("node")
-        root = linked_sets(*shingle_sets(table["text"].to_pylist(), size, Words()), similarity)
-        node = table["node"].to_numpy()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(node), pa.array(node[root]), table["cluster"].combine_chunks()], names=["node", "root", "cluster"]
-        )
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("text IS NOT NULL")
-    forest = (
-        texts.join(tasks, "node").groupBy("cluster", "a", "b")
-        .applyInArrow(lambda table: pa.Table.from_batches(compare(iter(table.to_batches()))), "node long, root long, cluster long")
-    )
-    forest.where("node != root OR cluster IS NULL").write.parquet(f"{folder}/forest")
+    weights = nodes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
+    clusters.join(weights, "node").write.parquet(f"{folder}/clusters")
+    tasks = _tasks(spark.read.parquet(f"{folder}/clusters"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
+        root, node = linked_sets(*read(table["content"]), similarity), table["node"].to_numpy()
+        return pa.table({"node": node, "root": node[root], "cluster": table["cluster"]})
+
+    compared = contents.join(tasks, "node").groupBy("cluster", "a", "b").applyInArrow(compare, "node long, root long, cluster long")
+    compared.where("node != root OR cluster IS NULL").write.parquet(f"{folder}/forest")
     forest = spark.read.parquet(f"{folder}/forest")
     across = connected_components(forest.where("cluster IS NOT NULL").select(F.col("node").alias("u"), F.col("root").alias("v")).distinct())
     within = forest.where("cluster IS NULL").select("node", F.col("root").alias("component"))
     components = within.unionByName(across).groupBy("node").agg(F.min("component").alias("component"))
+    return sets.join(components, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
-    named = sets.join(components, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
+    ``component_id`` is the least id reachable over links, and only that document
+    is kept. NULL, empty and blank texts are linked with nothing. Rows that share
+    an id are one document. Rows without an id are kept and have no component.
+    """
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "near")
+    signatures(docs.select(F.col("doc_id").cast("long"), "text"), size).write.parquet(f"{folder}/signatures")
+    signed = spark.read.parquet(f"{folder}/signatures")
+    known = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
+    texts = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("node"), F.col("text").alias("content"))
+    named = similar_sets(
+        known.withColumnRenamed("doc_id", "node"), texts,
+        lambda column: shingle_sets(column.to_pylist(), size, Words()), similarity, folder,
+    ).withColumnRenamed("component", "component_id")
     found = join_hot(known.select("doc_id", "n_shingles", "set_a", "set_b"), named, ["set_a", "set_b"], "doc_id")
     alone = signed.where("doc_id IS NULL OR n_shingles = 0").withColumn("component_id", F.col("doc_id"))
     columns = ["doc_id", "n_shingles", "component_id"]

@@ -18,6 +18,7 @@ from adlens.llm.html import extract_main_text
 from adlens.llm.labels import held_out
 from adlens.llm.lines import drop_frequent_lines
 from adlens.llm.near import near_duplicates
+from adlens.llm.passages import shared_passages
 from adlens.llm.quality import score_quality
 from adlens.llm.sharding import shuffle_into_shards
 from adlens.llm.toxicity import score_toxicity
@@ -106,3 +107,8 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_main_text(table(spark, tables_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paragraphs of passages that several documents share, and which one of them stays."""
+    return shared_passages(table(spark, tables_dir, "documents"))
