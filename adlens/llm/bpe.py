@@ -28,9 +28,9 @@ from adlens.llm.batches import bounded, gather, map_column
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_RANK = np.int32(2**31 - 1)
-TABLE_BITS = 21
+TABLE_BITS = 19
 #: Pieces remembered per task; the memory is emptied when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Cells of one matrix of pieces.
 MATRIX_CELLS = 1 << 20
 

@@ -137,9 +137,12 @@ def shared_passages(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     candidate_paragraphs(texts, build_filter(repeated_keys(texts), "key")).write.parquet(f"{folder}/paragraphs")
     paragraphs = spark.read.parquet(f"{folder}/paragraphs")
-    signed = paragraphs.select(F.col("set_a").alias("node"), "n_shingles", "set_a", "set_b", "bands")
-    contents = paragraphs.select(F.col("set_a").alias("node"), F.col("shingles").alias("content")).dropDuplicates(["node"])
-    named = similar_sets(signed, contents, _shingle_lists, similarity, folder).withColumnRenamed("component", "cluster_id")
+    distinct = paragraphs.groupBy(F.col("set_a").alias("node")).agg(
+        *(F.min(c).alias(c) for c in ("n_shingles", "set_a", "set_b")), F.min("bands").alias("bands"), F.min("shingles").alias("content")
+    )
+    distinct.write.parquet(f"{folder}/distinct")
+    sets = spark.read.parquet(f"{folder}/distinct")
+    named = similar_sets(sets.drop("content"), sets.select("node", "content"), _shingle_lists, similarity, folder).withColumnRenamed("component", "cluster_id")
     placed = join_hot(paragraphs.select("doc_id", "start", "n_words", "set_a", "set_b"), named, ["set_a", "set_b"], "doc_id")
     firsts = (
         placed.groupBy("cluster_id")

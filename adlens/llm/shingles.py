@@ -7,7 +7,7 @@ from itertools import chain
 import numpy as np
 import xxhash
 
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: Odd factor that combines the hashes of neighbouring words.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Tasks that the rows of one group are dealt to.
-SALTS = 16
+#: Parts that the rows of one group are dealt to; adaptive execution splits a part that is still too large.
+SALTS = 4
 
 
 def join_hot(rows: DataFrame, groups: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:

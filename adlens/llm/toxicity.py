@@ -31,7 +31,9 @@ EXACT, MISSPELLED, QUOTED, AIMED = 1.0, 0.8, 0.3, 1.5
 QUOTES = ('""', "“”", "„“", "«»", "‘’", "''")
 REPORTING = frozenset("called calls said says word words term quote quoted slur insult wrote reported".split())
 AIMING = frozenset("you your youre are u ur tu vous es eres usted du ihr bist seid".split())
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
+#: Training texts whose words are held at once.
+PART = 256
 
 
 def learn_terms(texts: list[str], labels: np.ndarray) -> dict[str, bool]:
@@ -41,13 +43,13 @@ def learn_terms(texts: list[str], labels: np.ndarray) -> dict[str, bool]:
     same uses the longest is taken, so a lone word is its own stem. Uses are told
     apart by the word before, so copies of one document don't make a term.
     """
-    found = [WORD.findall(t.lower()) for t in texts]
+    found = (WORD.findall(t.lower()) for t, y in zip(texts, labels) if y)
     stems = lambda word: [word[:n] for n in range(MIN_STEM, len(word) + 1)]
-    uses = {(w, before) for words, y in zip(found, labels) if y for before, w in zip(["", *words], words)}
+    uses = {(w, before) for words in found for before, w in zip(["", *words], words)}
     toxic = Counter(stem for stem, _ in {(stem, before) for w, before in uses for stem in stems(w)})
     toxic = Counter({s: n for s, n in toxic.items() if n >= MIN_USES})
     clean: Counter[str] = Counter()
-    for word, n in Counter(w for words, y in zip(found, labels) if not y for w in set(words)).items():
+    for word, n in Counter(w for t, y in zip(texts, labels) if not y for w in set(WORD.findall(t.lower()))).items():
         clean.update({stem: n for stem in stems(word) if stem in toxic})
     longer = Counter()
     for stem, n in toxic.items():
@@ -136,7 +138,8 @@ class ToxicityModel:
         harmless = {w for t, y in zip(texts, labels) if not y for w in WORD.findall(t.lower())}
         listed = sorted(harmless)
         self.harmless = {w for w, found in zip(listed, self.automaton.match(listed).tolist()) if found == 1}
-        self.weights = fit_logistic(self.features(texts), labels)
+        parts = [self.features(texts[i : i + PART]) for i in range(0, len(texts), PART)]
+        self.weights = fit_logistic(np.vstack([np.zeros((0, 3)), *parts]), labels)
 
     def look_up(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
