@@ -10,7 +10,6 @@ accepted grammar. All of it stays inside JVM expressions.
 from __future__ import annotations
 
 import functools
-import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -18,8 +17,10 @@ from pyspark.sql import functions as F
 
 from adlens.schema import LOG_FIELDS, LONGITUDE_INDEX, N_FIELDS
 
-# Integer tokens: optional sign, then one or more Unicode decimal digits.
-INT_TOKEN = r"\A[+-]?\p{Nd}+\z"
+# Integer tokens: optional sign, then one or more Unicode decimal digits. The
+# JVM parser reads UTF-16 units, so it knows only digits up to U+FFFF.
+LAST_DIGIT = 0xFFFF
+INT_TOKEN = r"\A[+-]?[\p{Nd}&&[\x{0}-\x{FFFF}]]+\z"
 ASCII_INT_TOKEN = r"\A[+-]?[0-9]+\z"
 
 # Double tokens after trimming: a decimal or hexadecimal floating literal with
@@ -36,9 +37,9 @@ _EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 @functools.cache
 def _unicode_digits() -> tuple[str, str]:
-    """Every non-ASCII Unicode decimal digit and its ASCII equivalent."""
+    """Every non-ASCII decimal digit that the JVM parser knows and its ASCII equivalent."""
     src, dst = [], []
-    for cp in range(0x80, sys.maxunicode + 1):
+    for cp in range(0x80, LAST_DIGIT + 1):
         ch = chr(cp)
         if unicodedata.category(ch) == "Nd":
             src.append(ch)
@@ -59,8 +60,9 @@ def int_token_is_valid(token: Column) -> Column:
 
 
 def double_token_is_valid(token: Column) -> Column:
-    """True where ``token`` reads as a double."""
-    return F.regexp_replace(token, _EDGE_CONTROL, "").rlike(DOUBLE_TOKEN)
+    """True where ``token`` is a decimal literal that reads as a double; hexadecimal ones are not."""
+    trimmed = F.regexp_replace(token, _EDGE_CONTROL, "")
+    return trimmed.rlike(DOUBLE_TOKEN) & ~trimmed.rlike(r"\A[+-]?0[xX]")
 
 
 def coerce_int(token: Column) -> Column:

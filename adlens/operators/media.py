@@ -9,11 +9,9 @@ Three name policies exist, all left outer equi-joins on ``appid``:
 * :func:`resolve_current_names` prefers the current (deduplicated) dictionary
   name and keeps the log name on a miss.
 
-The dictionary side is broadcast only when its row count is checked to be
-under ``max_broadcast_rows`` (or the session setting
-``spark.adlens.maxBroadcastRows``); otherwise Spark joins by shuffle and
-adaptive execution splits hot app ids (one app may hold a large share of the
-log).
+Spark broadcasts the dictionary when its measured size allows; otherwise it
+joins by shuffle, and adaptive execution splits hot app ids (one app may hold
+a large share of the log).
 """
 
 from __future__ import annotations
@@ -25,8 +23,6 @@ from adlens.functions.metrics import metric_aggregates
 from adlens.sources.dictionary import latest_entries
 
 UNKNOWN_APP = "不明确"  # "unknown": the name given to apps the dictionary does not know
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
 
 def identified_apps(log: DataFrame) -> DataFrame:
     """Drop records whose app id and app name are both ''."""
@@ -34,35 +30,15 @@ def identified_apps(log: DataFrame) -> DataFrame:
     return log.where(~F.coalesce(both_empty, F.lit(False)))
 
 
-def sized_for_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, so the bound is proven)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def _dictionary_side(dictionary: DataFrame, broadcast: bool | str, max_rows: int) -> DataFrame:
-    if broadcast == "auto":
-        configured = dictionary.sparkSession.conf.get("spark.adlens.maxBroadcastRows", None)
-        broadcast = sized_for_broadcast(dictionary, int(configured) if configured else max_rows)
-    return F.broadcast(dictionary) if broadcast else dictionary
-
-
 def fill_app_names(
-    log: DataFrame,
-    dictionary: DataFrame,
-    default: str | None = UNKNOWN_APP,
-    broadcast: bool | str = "auto",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    name: str = "app_name",
+    log: DataFrame, dictionary: DataFrame, default: str | None = UNKNOWN_APP, name: str = "app_name"
 ) -> DataFrame:
     """Add ``name``: the log's app name if not empty, else the dictionary name, else ``default``.
 
     ``dictionary`` must hold one row per app id (see :func:`latest_entries`);
     a dictionary name of '' is a hit. The row count of ``log`` is unchanged.
     """
-    d = _dictionary_side(
-        dictionary.select(F.col("appid").alias("_d_appid"), F.col("appname").alias("_d_appname")),
-        broadcast, max_broadcast_rows,
-    )
+    d = dictionary.select(F.col("appid").alias("_d_appid"), F.col("appname").alias("_d_appname"))
     joined = log.join(d, log["appid"] == d["_d_appid"], "left")
     resolved = F.coalesce(F.nullif(F.col("appname"), F.lit("")), F.col("_d_appname"), F.lit(default))
     return joined.withColumn(name, resolved).drop("_d_appid", "_d_appname")
@@ -80,21 +56,9 @@ def override_app_names(log: DataFrame, dictionary: DataFrame, name: str = "newna
     return joined.withColumn(name, resolved).drop("_d_appid", "_d_appname")
 
 
-def resolve_current_names(
-    log: DataFrame,
-    entries: DataFrame,
-    name: str = "newname",
-    broadcast: bool | str = "auto",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def resolve_current_names(log: DataFrame, entries: DataFrame, name: str = "newname") -> DataFrame:
     """Add ``name``: the current dictionary name of the app id, else the log name."""
-    current = _dictionary_side(
-        latest_entries(entries).select(F.col("appid").alias("_d_appid"), F.col("appname").alias("_d_appname")),
-        broadcast, max_broadcast_rows,
-    )
-    joined = log.join(current, log["appid"] == current["_d_appid"], "left")
-    resolved = F.when(F.col("_d_appid").isNotNull(), F.col("_d_appname")).otherwise(F.col("appname"))
-    return joined.withColumn(name, resolved).drop("_d_appid", "_d_appname")
+    return override_app_names(log, latest_entries(entries), name)
 
 
 def media_requests(named_log: DataFrame, name: str = "app_name") -> DataFrame:

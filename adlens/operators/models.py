@@ -156,56 +156,57 @@ def device_segments(log: DataFrame, k: int = 6) -> DataFrame:
 
 
 def traffic_features(log: DataFrame) -> DataFrame:
-    """Per device: volume, address reuse, app and region breadth, and activity rate per active hour."""
-    with_ids = log.withColumn("device_id", device_id()).where(F.col("device_id").isNotNull()).withColumn(
-        "hour", F.date_trunc("hour", request_time())
-    )
-    per_device = with_ids.groupBy("device_id").agg(
+    """Per device: volume, addresses, apps and regions, active hours, and how it reuses addresses.
+
+    Distinct values are counted with mergeable sketches (about 2 % error), so
+    all features come from one aggregation with one shuffled row per device and
+    task.
+    """
+    hour = F.date_trunc("hour", request_time())
+    known = log.withColumn("device_id", device_id()).where(F.col("device_id").isNotNull())
+    per_device = known.groupBy("device_id").agg(
         F.count("*").alias("rows"),
-        F.count_distinct(F.when(F.col("ip") != "", F.col("ip"))).alias("ips"),
-        F.count_distinct(F.when(F.col("appid") != "", F.col("appid"))).alias("apps"),
-        F.count_distinct("provincename").alias("provinces"),
-        F.count_distinct("hour").alias("active_hours"),
-        F.count_distinct(F.hour("hour")).alias("hours_of_day"),
+        F.approx_count_distinct(F.when(F.col("ip") != "", F.col("ip")), 0.02).alias("ips"),
+        F.approx_count_distinct(F.when(F.col("appid") != "", F.col("appid")), 0.02).alias("apps"),
+        F.approx_count_distinct("provincename", 0.02).alias("provinces"),
+        F.approx_count_distinct(hour, 0.02).alias("active_hours"),
+        F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour(hour)))).alias("hours_of_day"),
     )
     return per_device.select(
         "*",
-        F.log1p("rows").alias("log_rows"),
-        (F.col("ips") / F.col("rows")).alias("ips_per_row"),
-        F.log1p("apps").alias("log_apps"),
-        F.log1p("provinces").alias("log_provinces"),
-        (F.col("rows") / F.greatest(F.col("active_hours"), F.lit(1))).alias("rows_per_hour"),
+        F.log(F.col("rows") / F.greatest(F.col("ips"), F.lit(1))).alias("log_rows_per_ip"),
+        F.log(F.col("rows") / F.greatest(F.col("active_hours"), F.lit(1))).alias("log_rows_per_hour"),
     )
 
 
-BOT_SCORED = ["log_rows", "log_apps", "log_provinces", "hours_of_day"]
+# What a device's score weighs: reuse of addresses most, bursts within an hour less.
+BOT_WEIGHTS = {"log_rows_per_ip": 1.0, "log_rows_per_hour": 0.25}
 # Inter-decile range of a normal distribution in standard deviations.
 _DECILE_SPREAD = 2.5631
 
 
-def bot_devices(log: DataFrame, threshold: float = 8.5, min_scale: float = 0.25) -> DataFrame:
-    """Flag devices whose traffic is far outside the typical device's.
+def bot_devices(log: DataFrame, threshold: float = 5.0, min_scale: float = 0.4) -> DataFrame:
+    """Flag devices that send many records from the same addresses.
 
-    For each feature (volume, app breadth, region breadth, and how many hours
-    of the day the device is active in; automated senders run around the
-    clock) the median and the 10th-90th percentile spread over all devices are
-    estimated with mergeable quantile sketches. A device's score is its mean
-    robust z-score over those features; devices scoring above ``threshold``
-    are flagged. The centre and scale are learned from the data, so the rule
-    adapts to the size and mix of the log; ``min_scale`` keeps a feature that
-    barely varies from dominating.
+    A person's phone changes networks, so its addresses grow with its records;
+    an automated sender keeps its address, however little it sends. For each
+    feature the median and the 10th-90th percentile spread over all devices are
+    estimated with mergeable quantile sketches. A device's score is the weighted
+    sum of its robust z-scores, and devices above ``threshold`` are flagged.
+    ``min_scale`` keeps a feature that barely varies from dominating: with it,
+    about eight records from one address are needed where others never reuse
+    one. A log without devices gives no rows.
     """
     checkpoint_dir(log.sparkSession)
     features = traffic_features(log).checkpoint(eager=True)
     q = features.agg(*[
-        F.percentile_approx(c, [0.1, 0.5, 0.9], 10_000).alias(c) for c in BOT_SCORED
+        F.percentile_approx(c, [0.1, 0.5, 0.9], 10_000).alias(c) for c in BOT_WEIGHTS
     ]).first()
-    z = []
-    for c in BOT_SCORED:
-        low, mid, high = (float(v) for v in q[c])
+    score = F.lit(0.0)
+    for c, weight in BOT_WEIGHTS.items():
+        low, mid, high = (float(v) for v in q[c] or (0, 0, 0))
         scale = max((high - low) / _DECILE_SPREAD, min_scale)
-        z.append((F.col(c) - F.lit(mid)) / F.lit(scale))
-    score = sum(z[1:], z[0]) / len(z)
+        score += weight * (F.col(c) - F.lit(mid)) / F.lit(scale)
     return features.select(
         "device_id", "rows", "ips", "apps", "provinces", "active_hours", "hours_of_day", score.alias("bot_score"),
     ).withColumn("is_bot", F.col("bot_score") > threshold)

@@ -81,9 +81,8 @@ def typed_log_partition_by_day(spark: SparkSession, tables_dir: str) -> DataFram
     from adlens.functions.timeparse import request_day
 
     out = work_dir(spark, "typed-by-day")
-    log = tables.typed(spark, tables_dir).withColumn("request_day", request_day())
-    # No shuffle by day: every task writes its own file per day it holds, so
-    # a day's records are written by all tasks in parallel.
+    # Rebalancing gathers a day in few files and splits a day too large for one task.
+    log = tables.typed(spark, tables_dir).withColumn("request_day", request_day()).hint("rebalance", "request_day")
     jobs.files.write_parquet(log, out, partition_by=["request_day"])
     return spark.read.parquet(out)
 

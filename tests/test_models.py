@@ -30,26 +30,40 @@ def test_segments_cover_every_device_once(spark):
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(4))
 
 
-def test_round_the_clock_high_volume_device_is_flagged(spark):
+def test_devices_that_keep_their_address_are_flagged_and_busy_ones_are_not(spark):
     log = tables.typed(spark, data_dir("odd"))
-    # A made-up automated sender: 400 records over every hour, 60 apps and 30 regions.
-    bot = (
-        spark.range(400)
-        .select(
-            F.lit("bot-device").alias("imei"),
-            F.format_string("2026-12-0%d %02d:%02d:00", (F.col("id") % 7 + 1).cast("int"),
-                            (F.col("id") % 24).cast("int"), (F.col("id") % 60).cast("int")).alias("requestdate"),
-            F.concat(F.lit("A"), (F.col("id") % 60).cast("string")).alias("appid"),
-            F.concat(F.lit("P"), (F.col("id") % 30).cast("string")).alias("provincename"),
-            F.concat(F.lit("10.0.0."), (F.col("id") % 250).cast("string")).alias("ip"),
+
+    def device(name, records, addresses):
+        """A made-up device with its records spread over a week."""
+        i = F.col("id")
+        return spark.range(records).select(
+            F.lit(name).alias("imei"),
+            F.format_string("2026-12-0%d %02d:%02d:00", (i % 7 + 1).cast("int"), (i % 24).cast("int"),
+                            (i % 60).cast("int")).alias("requestdate"),
+            F.lit("A1").alias("appid"), F.lit("P1").alias("provincename"),
+            F.format_string("10.0.%d.%d", (i % addresses / 250).cast("int"), (i % addresses % 250).cast("int")).alias("ip"),
         )
-    )
-    full = log.unionByName(bot, allowMissingColumns=True)
+
+    full = log
+    for part in (device("quiet-sender", 15, 1), device("loud-sender", 300, 3), device("busy-phone", 400, 390)):
+        full = full.unionByName(part, allowMissingColumns=True)
     flags = models.bot_devices(full)
     flagged = {r.device_id for r in flags.where("is_bot").collect()}
-    assert "bot-device" in flagged
-    total = flags.count()
-    assert len(flagged) <= max(5, 0.01 * total)
+    assert {"quiet-sender", "loud-sender"} <= flagged and "busy-phone" not in flagged
+    assert len(flagged) <= 0.05 * flags.count()
+    assert models.bot_devices(log.where("false")).count() == 0
+
+
+def test_every_region_is_estimated_with_an_honest_interval(spark):
+    log = tables.typed(spark, data_dir("sf0.1"))
+    est = sampling.sampled_kpis(log, fraction=0.1)
+    exact = kpis.kpis(log)
+    regions = ["provincename", "cityname"]
+    assert est.select(*regions).distinct().exceptAll(exact.select(*regions)).count() == 0
+    assert exact.select(*regions).exceptAll(est.select(*regions).distinct()).count() == 0
+    clicks = est.where("metric = 'clicks'").join(exact.select(*regions, "clicks"), regions)
+    total = clicks.count()
+    assert clicks.where("clicks BETWEEN ci_low AND ci_high").count() >= 0.85 * total
 
 
 def test_sampled_estimates_cover_exact_values(spark):

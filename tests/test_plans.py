@@ -40,10 +40,9 @@ def test_ingest_is_one_stage_without_shuffle(spark):
 def test_small_dictionary_is_broadcast(spark):
     d = data_dir("sf0.01")
     current = latest_entries(tables.dictionary_entries(spark, d))
-    joined = media.fill_app_names(tables.typed(spark, d), current, broadcast="auto")
+    joined = media.fill_app_names(tables.typed(spark, d), current)
     assert "BroadcastHashJoin" in plan(joined)
-    forced_off = media.fill_app_names(tables.typed(spark, d), current, broadcast="auto", max_broadcast_rows=10)
-    assert "broadcast" not in forced_off._jdf.queryExecution().analyzed().toString().lower()
+
 
 
 def test_media_report_aggregates_before_joining(spark):
