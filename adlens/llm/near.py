@@ -80,12 +80,35 @@ def linked_sets(shingles: np.ndarray, counts: np.ndarray, similarity: int = SIMI
         start += n
         if not len(own):
             continue
-        common = np.bincount(gather(owners, first[own], holders[own]), minlength=len(counts))[:i]
-        links = np.flatnonzero(100 * common >= similarity * (n + counts[:i] - common))
+        others, common = tally(gather(owners, first[own], holders[own]), i)
+        links = others[100 * common >= similarity * (n + counts[others] - common)]
         if len(links):
-            groups = np.unique(np.append(root[links], i))
-            root[np.isin(root, groups)] = groups[0]
-    return root
+            groups = np.unique(np.append(_roots(root, links), i))
+            root[groups] = groups[0]
+    return _roots(root, np.arange(len(counts)))
+
+
+def tally(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values below ``limit``, and how often each occurs.
+
+    Few values are sorted, many are counted, so the cost follows their number.
+    """
+    if 16 * len(values) < limit:
+        found, times = np.unique(values, return_counts=True)
+        below = np.searchsorted(found, limit)
+        return found[:below], times[:below]
+    times = np.bincount(values, minlength=limit)[:limit]
+    found = np.flatnonzero(times)
+    return found, times[found]
+
+
+def _roots(root: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Follow ``root`` from each member to the least number of its group, and remember it."""
+    found = root[members]
+    while not np.array_equal(found, above := root[found]):
+        found = above
+    root[members] = found
+    return found
 
 
 def _tasks(clusters: DataFrame) -> DataFrame:

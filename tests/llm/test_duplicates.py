@@ -110,6 +110,19 @@ def test_linked_sets_follow_chains():
     assert linked_sets(shingles, np.array([10] * 4)).tolist() == [0, 0, 0, 3]
 
 
+def test_linked_sets_match_all_pairs_among_many_unrelated_ones():
+    rng = random.Random(3)
+    sets = [sorted({rng.randrange(12) for _ in range(rng.randint(1, 8))}) for _ in range(40)]
+    sets += [[3 * k + 100, 3 * k + 101, 3 * k + 102] for k in range(700)] + sets[:5]
+    expected = list(range(len(sets)))
+    for i, own in enumerate(map(set, sets)):
+        for j, other in enumerate(map(set, sets[:i])):
+            if own & other and 100 * len(own & other) >= 80 * len(own | other):
+                least, most = sorted((expected[i], expected[j]))
+                expected = [least if e == most else e for e in expected]
+    assert linked_sets(np.array(sum(sets, []), np.uint64), np.array([len(s) for s in sets])).tolist() == expected
+
+
 def test_shared_passages_are_found_in_the_middle_of_texts(spark):
     rng = random.Random(9)
     passage = " ".join(prose(rng, 80))
