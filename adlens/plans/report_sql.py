@@ -123,6 +123,27 @@ REGION_KPIS_SQL = _typed_kpis("provincename, cityname")
 REGION_KPIS_CASCADE_SQL = _typed_kpis("provincename, cityname", _CASCADE)
 REGION_KPIS_CASCADE_FROM_LINES_SQL = f"WITH {_PARSED_LINES} SELECT provincename, cityname, {_CASCADE} FROM parsed GROUP BY ALL"
 REGION_KPIS_FROM_LINES_SQL = f"WITH {_PARSED_LINES} SELECT provincename, cityname, {_STANDARD} FROM parsed GROUP BY ALL"
+RECORD_METRIC_FLAGS_SQL = """
+WITH codes AS (
+  SELECT sessionid, provincename, cityname, coalesce(requestmode, 0) AS mode, coalesce(processnode, 0) AS node,
+         coalesce(iseffective = 1, false) AS effective, coalesce(iseffective = 1 AND isbilling = 1, false) AS billed,
+         coalesce(isbid = 1 AND adorderid <> 0, false) AS bid, coalesce(iswin = 1, false) AS won,
+         coalesce(winprice, 0) / 1000 AS price, coalesce(adpayment, 0) / 1000 AS payment
+  FROM adlog_typed
+)
+SELECT sessionid, provincename, cityname,
+       (mode = 1 AND node BETWEEN 1 AND 3)::INT AS raw_requests,
+       (mode = 1 AND node BETWEEN 2 AND 3)::INT AS valid_requests,
+       (mode = 1 AND node = 3)::INT AS ad_requests,
+       (billed AND (bid OR won))::INT AS bids,
+       (billed AND won AND NOT bid)::INT AS wins,
+       (effective AND mode IN (2, 3))::INT AS impressions,
+       (effective AND mode = 3)::INT AS clicks,
+       (billed AND mode IN (2, 3))::INT AS media_impressions,
+       (billed AND mode = 3)::INT AS media_clicks,
+       CASE WHEN billed AND won THEN price ELSE 0 END AS spend,
+       CASE WHEN billed AND won THEN payment ELSE 0 END AS cost
+FROM codes"""
 COMBINED_REGION_KPIS_SQL = f"""
 WITH {_PARSED_LINES},
 both_logs AS (

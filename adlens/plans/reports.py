@@ -212,6 +212,14 @@ def region_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpis(tables.typed(spark, tables_dir), dialect="standard")
 
 
+def record_metric_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each log record adds to the eleven cascade metrics, to trace a region's totals to its records."""
+    flagged = tables.typed(spark, tables_dir)
+    for add in (kpis.with_request_flags, kpis.with_bid_flags, kpis.with_ad_flags, kpis.with_media_flags, kpis.with_spend):
+        flagged = add(flagged)
+    return flagged.select("sessionid", "provincename", "cityname", *kpis.METRICS)
+
+
 def region_kpis_database_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = jobs.materialize(region_kpis(spark, tables_dir))
     url, props = jdbc.session_jdbc_target(spark)

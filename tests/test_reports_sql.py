@@ -31,6 +31,7 @@ CASES = {
     "city_traffic_share": sql.CITY_TRAFFIC_SHARE_SQL,
     "region_request_funnel": sql.REGION_REQUEST_FUNNEL_SQL,
     "region_kpis": sql.REGION_KPIS_SQL,
+    "record_metric_flags": sql.RECORD_METRIC_FLAGS_SQL,
     "region_kpis_cascade_from_parquet": sql.REGION_KPIS_CASCADE_SQL,
     "region_kpis_cascade_from_text": sql.REGION_KPIS_CASCADE_FROM_LINES_SQL,
     "combined_region_kpis": sql.COMBINED_REGION_KPIS_SQL,
