@@ -18,7 +18,7 @@ from adlens.operators import geo, ingest, kpis
 from adlens.plans import jobs
 from adlens.sinks import jdbc
 from adlens.sinks.keyvalue import DirectoryStore
-from adlens.sources.dictionary import read_dictionary_lines, read_dictionary_text
+from adlens.sources.dictionary import parse_dictionary, read_dictionary_lines, read_dictionary_text
 from adlens.sources.logs import read_line_table, read_text_lines, read_typed_log
 
 log = logging.getLogger(__name__)
@@ -107,6 +107,13 @@ def device_tags_job(spark, lines_path, output, text=False):
     return jobs.export_device_tags(ingest.typed_log(read_lines(spark, lines_path, text)), output)
 
 
+def dictionary_parse_job(spark, dictionary_path, output, text=False, strict=False):
+    """Write the dictionary's entries to ``output``; with ``strict``, a line without a colon fails the job."""
+    entries = parse_dictionary(read_dictionary(spark, dictionary_path, text), strict=strict).entries
+    entries.write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def dictionary_upsert_job(spark, dictionary_path, updates_path, root):
     """Write the dictionary's versions under ``root``; returns the final one."""
     final, paths, malformed = jobs.build_dictionary_versions(
@@ -125,6 +132,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("paths", nargs="+")
     parser.add_argument("--text", action="store_true", help="raw input is text files, not a line table")
+    parser.add_argument("--strict", action="store_true", help="dictionary-parse fails on a line without a colon")
     parser.add_argument("--longitude-name", default="longitude")
     parser.add_argument("--quarantine")
     args = parser.parse_args(argv)
@@ -145,6 +153,7 @@ def main(argv: list[str] | None = None) -> None:
         "media-store": lambda: media_store_job(spark, p[0], p[1], p[2], args.text),
         "media-kpis": lambda: media_kpis_job(spark, p[0], p[1], args.text),
         "device-tags": lambda: device_tags_job(spark, p[0], p[1], args.text),
+        "dictionary-parse": lambda: dictionary_parse_job(spark, p[0], p[1], args.text, args.strict),
         "dictionary-upsert": lambda: dictionary_upsert_job(spark, p[0], p[1], p[2]),
         "dictionary-publish": lambda: dictionary_publish_job(spark, p[0], p[1]),
     }

@@ -6,6 +6,8 @@ import bz2
 import glob
 import os
 
+import pytest
+
 from adlens.operators import ingest, kpis
 from adlens.plans import commands
 from tests.conftest import assert_same_rows, rows
@@ -50,3 +52,12 @@ def test_command_line_runs_a_job(spark, scratch):
     commands.main(["dictionary-upsert", f"{data_dir('odd')}/appdict_lines.parquet",
                    f"{data_dir('odd')}/appdict_updates.parquet", f"{scratch}/dict"])
     assert os.path.isdir(f"{scratch}/dict/malformed")
+
+
+def test_strict_dictionary_run_fails_on_a_line_without_a_colon(spark, scratch):
+    with open(f"{scratch}/dict.txt", "w", encoding="utf-8") as fh:
+        fh.write("A1:News\nno colon here\nA2:Game:extra\n")
+    commands.main(["dictionary-parse", f"{scratch}/dict.txt", f"{scratch}/lenient", "--text"])
+    assert_same_rows(rows(spark.read.parquet(f"{scratch}/lenient").select("appid", "appname")), [("A1", "News"), ("A2", "Game")])
+    with pytest.raises(Exception, match="without a colon"):
+        commands.main(["dictionary-parse", f"{scratch}/dict.txt", f"{scratch}/strict", "--text", "--strict"])
