@@ -132,22 +132,20 @@ def _tasks(clusters: DataFrame) -> DataFrame:
 
 
 def similar_sets(
-    signed: DataFrame,
+    nodes: DataFrame,
     contents: DataFrame,
     read: Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]],
     similarity: int,
     folder: str,
 ) -> DataFrame:
-    """``set_a, set_b, component`` for every distinct set of ``signed``.
+    """``node, component`` for every node of ``nodes`` that may have a similar one.
 
-    ``signed`` holds ``node, n_shingles, set_a, set_b, bands``. A set goes by its
-    least node, and a component by its least set. ``contents`` holds ``node`` and
+    ``nodes`` holds ``node, n_shingles, bands``, equal sets folded into one node.
+    A component goes by its least node. ``contents`` holds ``node`` and
     ``content``, from which ``read`` makes the shingles and their counts.
     Intermediate tables are written to ``folder``.
     """
-    spark = signed.sparkSession
-    sets = signed.groupBy("set_a", "set_b").agg(F.min("node").alias("node"))
-    nodes = signed.join(sets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "set_a", "set_b"])
+    spark = nodes.sparkSession
     keys = nodes.select("node", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").drop("most")
     edges = join_hot(keys, buckets, ["key"], "node").where("node != least").select(F.col("node").alias("u"), F.col("least").alias("v"))
@@ -166,8 +164,7 @@ def similar_sets(
     forest = spark.read.parquet(f"{folder}/forest")
     across = connected_components(forest.where("cluster IS NOT NULL").select(F.col("node").alias("u"), F.col("root").alias("v")).distinct())
     within = forest.where("cluster IS NULL").select("node", F.col("root").alias("component"))
-    components = within.unionByName(across).groupBy("node").agg(F.min("component").alias("component"))
-    return sets.join(components, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
+    return within.unionByName(across).groupBy("node").agg(F.min("component").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -182,10 +179,14 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int
     signed = spark.read.parquet(f"{folder}/signatures")
     known = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     texts = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("node"), F.col("text").alias("content"))
-    named = similar_sets(
-        known.withColumnRenamed("doc_id", "node"), texts,
-        lambda column: shingle_sets(column.to_pylist(), size, Words()), similarity, folder,
-    ).withColumnRenamed("component", "component_id")
+    sets = known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
+    # All sets of the ids that stand for a set: repeated ids may have several.
+    nodes = (
+        known.withColumnRenamed("doc_id", "node").join(sets.select("node").distinct(), "node", "left_semi")
+        .dropDuplicates(["node", "set_a", "set_b"]).select("node", "n_shingles", "bands")
+    )
+    components = similar_sets(nodes, texts, lambda column: shingle_sets(column.to_pylist(), size, Words()), similarity, folder)
+    named = sets.join(components, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
     found = join_hot(known.select("doc_id", "n_shingles", "set_a", "set_b"), named, ["set_a", "set_b"], "doc_id")
     alone = signed.where("doc_id IS NULL OR n_shingles = 0").withColumn("component_id", F.col("doc_id"))
     columns = ["doc_id", "n_shingles", "component_id"]

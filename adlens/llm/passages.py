@@ -92,11 +92,11 @@ def repeated_keys(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
 
 
-PARAGRAPHS = "doc_id long, start long, n_words long, n_shingles long, set_a long, set_b long, bands array<long>, shingles array<long>"
+PARAGRAPHS = "doc_id long, start long, n_words long, n_shingles long, node long, bands array<long>, shingles array<long>"
 
 
 def candidate_paragraphs(docs: DataFrame, wanted: Broadcast) -> DataFrame:
-    """Paragraphs with a band key that the filter lets through."""
+    """Paragraphs with a band key that the filter lets through; ``node`` is a hash of the shingle set."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, found, keys in _each(batches):
@@ -110,7 +110,7 @@ def candidate_paragraphs(docs: DataFrame, wanted: Broadcast) -> DataFrame:
                 [
                     part["doc_id"].take(pa.array(found["text"][chosen])),
                     *(pa.array(found[c][chosen]) for c in ("start", "n_words", "n_shingles")),
-                    *(pa.array(f[chosen].view(np.int64)) for f in fingerprints(found["shingles"], found["first"])),
+                    pa.array(fingerprints(found["shingles"], found["first"])[0][chosen].view(np.int64)),
                     lists(np.full(len(counts), BANDS), keys[chosen].ravel()), lists(counts, found["shingles"][inside]),
                 ],
                 names=[c.split()[0] for c in PARAGRAPHS.split(", ")],
@@ -137,19 +137,23 @@ def shared_passages(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     candidate_paragraphs(texts, build_filter(repeated_keys(texts), "key")).write.parquet(f"{folder}/paragraphs")
     paragraphs = spark.read.parquet(f"{folder}/paragraphs")
-    distinct = paragraphs.groupBy(F.col("set_a").alias("node")).agg(
-        *(F.min(c).alias(c) for c in ("n_shingles", "set_a", "set_b")), F.min("bands").alias("bands"), F.min("shingles").alias("content")
+    # Copies are folded into their set first; only sets are compared and clustered.
+    paragraphs.groupBy("node").agg(
+        *(F.min(c).alias(c) for c in ("n_shingles", "bands")), F.min("shingles").alias("content"),
+        F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_doc"),
+    ).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    components = similar_sets(sets.select("node", "n_shingles", "bands"), sets.select("node", "content"), _shingle_lists, similarity, folder)
+    sets.select("node", "first", "last_doc").join(components, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("cluster_id"), "first", "last_doc"
+    ).write.parquet(f"{folder}/named")
+    named = spark.read.parquet(f"{folder}/named")
+    clusters = (
+        named.groupBy("cluster_id").agg(F.min("first").alias("first"), F.max("last_doc").alias("last_doc"))
+        .where("first.doc_id < last_doc").drop("last_doc")
     )
-    distinct.write.parquet(f"{folder}/distinct")
-    sets = spark.read.parquet(f"{folder}/distinct")
-    named = similar_sets(sets.drop("content"), sets.select("node", "content"), _shingle_lists, similarity, folder).withColumnRenamed("component", "cluster_id")
-    placed = join_hot(paragraphs.select("doc_id", "start", "n_words", "set_a", "set_b"), named, ["set_a", "set_b"], "doc_id")
-    firsts = (
-        placed.groupBy("cluster_id")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_doc"))
-        .where("first.doc_id < last_doc")
-    )
-    shared = join_hot(placed, firsts, ["cluster_id"], "doc_id")
+    members = join_hot(named.select("node", "cluster_id"), clusters, ["cluster_id"], "node")
+    shared = join_hot(paragraphs.select("doc_id", "start", "n_words", "node"), members, ["node"], "doc_id")
     by_place = Window.partitionBy("doc_id").orderBy("start")
     follows = F.coalesce(F.lag(F.col("start") + F.col("n_words")).over(by_place) == F.col("start"), F.lit(False))
     runs = shared.withColumn("breaks", (~follows).cast("int")).withColumn("run", F.sum("breaks").over(by_place))
