@@ -1,62 +1,25 @@
 """Incremental ingest: each arrival file enters the typed table exactly once.
 
-The table lives under ``root`` in three parts:
-
-* ``staging/run=<n>``: the files a run takes on, fixed before any data is written;
-* ``typed/run=<n>``: the typed rows of those files;
-* ``manifest/run=<n>``: written last, it commits run ``n``.
-
-A run that stops before its commit is redone under the same number and
-replaces its own partial output, so rerunning after a stop neither loses
-nor duplicates a file. Readers see committed runs only.
+Spark's file source records in ``checkpoint`` which files it has taken, and its
+file sink commits the rows of each batch as one. A run lists the arrival folder,
+reads new files only, and stops. After a stop midway the next run finishes the
+open batch first, so no file is lost or taken twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from adlens.operators.ingest import typed_log
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def last_committed_run(spark: SparkSession, root: str) -> int:
-    manifest = f"{root}/manifest"
-    if not _path_exists(spark, manifest):
-        return 0
-    return spark.read.parquet(manifest).agg(F.max("run")).first()[0] or 0
-
-
-def ingest_new_files(lines: DataFrame, root: str, longitude_name: str = "longitude") -> int | None:
-    """Ingest the files of ``lines`` that no committed run holds; return the run number.
-
-    Returns None when every file is already ingested.
-    """
-    spark = lines.sparkSession
-    root = root.rstrip("/")
-    run = last_committed_run(spark, root) + 1
-    files = lines.select("source_file").distinct()
-    if run > 1:
-        files = files.join(spark.read.parquet(f"{root}/manifest").select("source_file"), "source_file", "left_anti")
-    staging = f"{root}/staging/run={run}"
-    files.write.mode("overwrite").parquet(staging)
-    pending = spark.read.parquet(staging)
-    if pending.limit(1).count() == 0:
-        return None
-    new_lines = lines.join(pending, "source_file", "left_semi")
-    typed_log(new_lines, longitude_name, keep=["source_file"]).write.mode("overwrite").parquet(f"{root}/typed/run={run}")
-    pending.write.mode("overwrite").parquet(f"{root}/manifest/run={run}")
-    return run
-
-
-def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of committed runs, with the ``run`` that brought them."""
-    root = root.rstrip("/")
-    last = last_committed_run(spark, root)
-    return spark.read.parquet(f"{root}/typed").where(F.col("run") <= last)
+
+from adlens.streaming import jobs
+from adlens.streaming.sources import read_line_stream
+
+
+def ingest_new_files(spark: SparkSession, arrivals: str, table: str, checkpoint: str,
+                     longitude_name: str = "longitude") -> None:
+    """Append the typed rows of files not yet ingested from ``arrivals`` to ``table``."""
+    jobs.run(jobs.start_ingest(read_line_stream(spark, arrivals), table, checkpoint, longitude_name))
+
+
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """Committed rows, each with the ``source_file`` it came from."""
+    return jobs.read_file_sink(spark, table)

@@ -14,21 +14,16 @@ outputs use Spark's file sink, which commits each batch exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adlens.functions.devices import device_id, slot_tag
-from adlens.functions.metrics import metric_aggregates
+from adlens.functions.metrics import METRICS, metric_aggregates
 from adlens.functions.timeparse import request_hour, request_time
 from adlens.operators import ingest
 from adlens.operators.media import UNKNOWN_APP, fill_app_names, identified_apps
 from adlens.schema import GEO
-from adlens.session import ship_package
 from adlens.streaming.sinks import ChangelogSink
 
 
@@ -111,18 +106,12 @@ def start_hourly_kpis_watermarked(lines: DataFrame, output: str, checkpoint: str
         typed.withWatermark("request_time", lateness)
         .groupBy(F.window("request_time", "1 hour").alias("w"), *GEO)
         .agg(*metric_aggregates("standard"))
-        .select(*GEO, F.col("w.start").alias("request_hour"), *[c for c in _metric_names()])
+        .select(*GEO, F.col("w.start").alias("request_hour"), *METRICS)
     )
     writer = agg.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-def _metric_names() -> list[str]:
-    from adlens.functions.metrics import METRICS
-
-    return METRICS
-
-
 def start_device_tags(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True,
                       processing_time: str = "1 minute") -> StreamingQuery:
     """Running record counts per (device, ad-slot tag)."""
@@ -153,60 +142,20 @@ def start_late_arrival_monitor(lines: DataFrame, output: str, checkpoint: str, a
 
 # ---------------------------------------------------------------- deduplication
 
-_DEDUP_SCHEMA = "line_id long, source_file string, received_at timestamp, value string"
-_KEYED_SCHEMA = "line_id long, source_file string, received_at timestamp, value string, line_key string"
-_ORDER = ["received_at", "line_id"]
-
-
-def _earliest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep the earliest copy of each line within every Arrow batch, before the shuffle.
-
-    A line re-sent many times then crosses the shuffle at most once per batch.
-    """
-    for pdf in batches:
-        yield pdf.sort_values(_ORDER, kind="stable").drop_duplicates("line_key", keep="first")
-
-
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a line the first time it is seen; remember it.
-
-    The group's rows are read batch by batch and only the best row is kept,
-    so memory stays at one batch however many copies arrive together.
-    """
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        candidate = pdf.sort_values(_ORDER, kind="stable").head(1)
-        if best is None or tuple(candidate[_ORDER].iloc[0]) < tuple(best[_ORDER].iloc[0]):
-            best = candidate
-    state.update((int(best["line_id"].iloc[0]),))
-    yield best[["line_id", "source_file", "received_at", "value"]]
-
-
 def start_dedup_lines(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True,
                       processing_time: str = "1 minute") -> StreamingQuery:
-    """Pass each distinct line value downstream once: its earliest copy (then smallest line id).
-
-    Seen lines are remembered in the state store, keyed by the SHA-256 of the
-    line rather than the line itself, so state per line is a few dozen bytes
-    however long the line is; copies re-sent in later files are dropped after
-    a restart too. Copies are first reduced per Arrow batch on the map side,
-    and within one micro-batch the earliest copy of a line is chosen
-    explicitly. State grows with the number of distinct lines; where re-sends
-    are known to stop after some time, a timeout can bound it.
+    """One row per distinct line: its earliest copy, then the smallest line id.
+
+    The state store keeps the earliest copy under the SHA-256 of the line
+    (``line_key``), so copies re-sent in later files are recognised after a
+    restart too. Read the result with ``read_changelog(..., ["line_key"])``: a
+    batch that brings another copy of a known line repeats its row unchanged.
+    State grows with the distinct lines.
     """
-    ship_package(lines.sparkSession)
-    keyed = lines.select("line_id", "source_file", "received_at", "value",
-                         F.sha2(F.col("value"), 256).alias("line_key"))
-    reduced = keyed.mapInPandas(_earliest_per_batch, _KEYED_SCHEMA)
-    first = reduced.groupBy("line_key").applyInPandasWithState(
-        _first_copy, _DEDUP_SCHEMA, "first_line_id long", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = first.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time)
+    earliest = F.min(F.struct("received_at", "line_id", "source_file", "value")).alias("line")
+    kept = lines.groupBy(F.sha2("value", 256).alias("line_key")).agg(earliest)
+    columns = [f"line.{c}" for c in ("line_id", "source_file", "received_at", "value")]
+    return _changelog(kept.select("line_key", *columns), output, checkpoint, available_now, processing_time)
 
 
 def read_file_sink(spark: SparkSession, path: str) -> DataFrame:

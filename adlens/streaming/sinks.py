@@ -53,9 +53,3 @@ def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshot:
     ``snapshot`` must be a new path; the changelog itself is left as it is.
     """
     _latest_per_key(spark.read.parquet(path), keys).write.mode("error").parquet(snapshot)
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of an append-only batch table, without the batch id."""
-    log = spark.read.parquet(path)
-    return log.drop("batch_id")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Window
+import os
+
 from pyspark.sql import functions as F
 
 from adlens.operators import dictionary as dict_ops
@@ -12,29 +13,20 @@ from adlens.sources.dictionary import parse_dictionary
 from tests.conftest import assert_same_rows, data_dir, rows
 
 
-def test_incremental_ingest_takes_each_file_once(spark, scratch):
+def test_incremental_ingest_takes_each_file_once_and_survives_a_stop(spark, scratch):
     lines = spark.read.parquet(f"{data_dir('odd')}/adlog_lines.parquet")
-    files = lines.select("source_file").distinct().withColumn(
-        "part", F.ntile(3).over(Window.orderBy("source_file")))
-    root = f"{scratch}/table"
-    runs = []
-    for part in (1, 2, 3):
-        arrived = lines.join(files.where(F.col("part") <= part), "source_file", "left_semi")
-        runs.append(incremental.ingest_new_files(arrived, root))
-    assert runs == [1, 2, 3]
-    assert incremental.ingest_new_files(lines, root) is None
-    got = incremental.read_ingested(spark, root).drop("run")
-    assert_same_rows(rows(got.drop("source_file")), rows(typed_log(lines)))
-
-
-def test_incremental_ingest_redoes_an_uncommitted_run(spark, scratch):
-    lines = spark.read.parquet(f"{data_dir('sf0.001')}/adlog_lines.parquet")
-    root = f"{scratch}/table"
-    # A run that wrote its rows but stopped before committing them.
-    typed_log(lines, keep=["source_file"]).limit(5).write.parquet(f"{root}/typed/run=1")
-    assert incremental.ingest_new_files(lines, root) == 1
-    assert_same_rows(rows(incremental.read_ingested(spark, root).drop("run", "source_file")),
-                     rows(typed_log(lines)))
+    arrivals, table, checkpoint = (f"{scratch}/{name}" for name in ("arrivals", "table", "checkpoint"))
+    for part in range(3):
+        lines.where(F.pmod(F.hash("source_file"), F.lit(3)) == part).write.mode("append").parquet(arrivals)
+        incremental.ingest_new_files(spark, arrivals, table, checkpoint)
+        # As if the run stopped after writing its rows but before recording that it was done.
+        os.remove(f"{checkpoint}/commits/{part}")
+        os.remove(f"{checkpoint}/commits/.{part}.crc")
+        incremental.ingest_new_files(spark, arrivals, table, checkpoint)
+    files = len(os.listdir(table))
+    incremental.ingest_new_files(spark, arrivals, table, checkpoint)
+    assert len(os.listdir(table)) == files
+    assert_same_rows(rows(incremental.read_ingested(spark, table).drop("source_file")), rows(typed_log(lines)))
 
 
 def test_dictionary_versions_match_one_pass_merge(spark, scratch):

@@ -86,8 +86,8 @@ def test_ingest_and_quarantine_exactly_once(spark, scratch):
 
 
 def test_dedup_keeps_earliest_copy_once(spark, scratch):
-    lines, out = _run(spark, scratch, jobs.start_dedup_lines)
-    got = jobs.read_file_sink(spark, out)
+    lines, out = _run(spark, scratch, jobs.start_dedup_lines, replay_last=True)
+    got = read_changelog(spark, out, ["line_key"])
     first = Window.partitionBy("value").orderBy("received_at", "line_id")
     expected = lines.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
     assert_same_rows(rows(got.select(*expected.columns)), rows(expected))
@@ -96,6 +96,7 @@ def test_dedup_keeps_earliest_copy_once(spark, scratch):
 def test_watermarked_hours_are_final_and_subset_of_all(spark, scratch):
     lines, out = _run(spark, scratch, jobs.start_hourly_kpis_watermarked)
     final = jobs.read_file_sink(spark, out)
+    assert final.count() > 0
     keys = ["provincename", "cityname", "request_hour"]
     assert final.groupBy(*keys).count().where("count > 1").count() == 0
     full = kpis.hourly_kpis(ingest.typed_log(lines)).where(F.col("request_hour").isNotNull())
