@@ -11,7 +11,7 @@ several deliveries, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION_COLUMNS = ["appid", "appname", "source_batch", "position"]
@@ -47,3 +47,14 @@ def apply_batch(current: DataFrame, batch_entries: DataFrame, batch: int | None
 def merged_dictionary(file_entries: DataFrame, batch_entries: DataFrame) -> DataFrame:
     """The final version in one aggregation over the file and every batch."""
     return _latest(_as_version(file_entries, 0).unionByName(_as_version(batch_entries, None)))
+
+
+def name_history(file_entries: DataFrame, batch_entries: DataFrame) -> DataFrame:
+    """Every name an app id has had, the batch that brought it and the one that replaced it (NULL: current)."""
+    versions = _as_version(file_entries, 0).unionByName(_as_version(batch_entries, None))
+    per_batch = versions.groupBy("appid", "source_batch").agg(F.max_by("appname", "position").alias("appname"))
+    in_order = Window.partitionBy("appid").orderBy("source_batch")
+    before = per_batch.withColumn("same", F.lag("appname").over(in_order) == F.col("appname"))
+    return before.where("same IS NULL OR NOT same").select(
+        "appid", "appname", F.col("source_batch").alias("from_batch"), F.lead("source_batch").over(in_order).alias("to_batch")
+    )

@@ -39,7 +39,7 @@ def _dbl_tok(i: int) -> str:
 # The columns reports need, parsed from kept raw lines.
 _PARSED_LINES = _KEPT_LINES + f""",
 parsed AS (
-  SELECT line_id, source_file,
+  SELECT line_id, source_file, f[1] AS sessionid,
     f[12] AS requestdate, f[14] AS appid, f[15] AS appname,
     f[25] AS provincename, f[26] AS cityname,
     f[47] AS imei, f[48] AS mac, f[49] AS idfa, f[50] AS openudid, f[51] AS androidid,
@@ -123,15 +123,16 @@ REGION_KPIS_SQL = _typed_kpis("provincename, cityname")
 REGION_KPIS_CASCADE_SQL = _typed_kpis("provincename, cityname", _CASCADE)
 REGION_KPIS_CASCADE_FROM_LINES_SQL = f"WITH {_PARSED_LINES} SELECT provincename, cityname, {_CASCADE} FROM parsed GROUP BY ALL"
 REGION_KPIS_FROM_LINES_SQL = f"WITH {_PARSED_LINES} SELECT provincename, cityname, {_STANDARD} FROM parsed GROUP BY ALL"
-RECORD_METRIC_FLAGS_SQL = """
-WITH codes AS (
-  SELECT sessionid, provincename, cityname, coalesce(requestmode, 0) AS mode, coalesce(processnode, 0) AS node,
+LOG_RECORD_KPI_FLAGS_SQL = f"""
+WITH {_PARSED_LINES},
+codes AS (
+  SELECT line_id, provincename, cityname, coalesce(requestmode, 0) AS mode, coalesce(processnode, 0) AS node,
          coalesce(iseffective = 1, false) AS effective, coalesce(iseffective = 1 AND isbilling = 1, false) AS billed,
          coalesce(isbid = 1 AND adorderid <> 0, false) AS bid, coalesce(iswin = 1, false) AS won,
          coalesce(winprice, 0) / 1000 AS price, coalesce(adpayment, 0) / 1000 AS payment
-  FROM adlog_typed
+  FROM parsed
 )
-SELECT sessionid, provincename, cityname,
+SELECT line_id, provincename, cityname,
        (mode = 1 AND node BETWEEN 1 AND 3)::INT AS raw_requests,
        (mode = 1 AND node BETWEEN 2 AND 3)::INT AS valid_requests,
        (mode = 1 AND node = 3)::INT AS ad_requests,
@@ -420,3 +421,71 @@ SELECT request_day, count(*)::BIGINT AS rows, count(*) FILTER (WHERE hit)::BIGIN
   CASE WHEN count(*) FILTER (WHERE shown) > 0
        THEN count(*) FILTER (WHERE shown AND hit) / count(*) FILTER (WHERE shown) END AS impression_share
 FROM r GROUP BY request_day"""
+ORDER_REACH_FREQUENCY_SQL = f"""
+WITH per_device AS (
+  SELECT adorderid, {_DEVICE_ID} AS device_id, count(*)::BIGINT AS frequency
+  FROM adlog_typed WHERE requestmode = 2 AND iseffective = 1 AND adorderid <> 0 GROUP BY ALL
+),
+totals AS (SELECT adorderid, count(*)::BIGINT AS reach FROM per_device WHERE device_id IS NOT NULL GROUP BY ALL)
+SELECT adorderid, frequency, count(*)::BIGINT AS devices, any_value(reach) AS reach
+FROM per_device JOIN totals USING (adorderid) WHERE device_id IS NOT NULL GROUP BY ALL"""
+ORDER_SPEND_PACING_SQL = f"""
+WITH won AS (
+  SELECT adorderid, date_trunc('hour', {_REQUEST_TIME}) AS request_hour, coalesce(winprice, 0) / 1000 AS price
+  FROM adlog_typed WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND adorderid <> 0
+),
+hours AS (SELECT DISTINCT adorderid, request_hour FROM won WHERE request_hour IS NOT NULL)
+SELECT adorderid, h.request_hour, count(*) FILTER (WHERE w.request_hour = h.request_hour)::BIGINT AS wins,
+  sum(price) FILTER (WHERE w.request_hour = h.request_hour) AS spend, sum(price) AS running_spend
+FROM hours h JOIN won w USING (adorderid) WHERE w.request_hour <= h.request_hour GROUP BY ALL"""
+KEYWORD_PERFORMANCE_SQL = """
+WITH held AS (
+  SELECT unnest(list_distinct(string_split(keywords, '|'))) AS keyword,
+    coalesce(requestmode = 2 AND iseffective = 1, false) AS shown, coalesce(requestmode = 3 AND iseffective = 1, false) AS clicked
+  FROM adlog_typed
+)
+SELECT keyword, sum(shown::INT)::BIGINT AS impressions, sum(clicked::INT)::BIGINT AS clicks,
+  sum(clicked::INT) / nullif(sum(shown::INT), 0) AS click_rate
+FROM held WHERE keyword <> '' GROUP BY keyword"""
+DEVICE_RETENTION_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT {_DEVICE_ID} AS device_id, CAST({_REQUEST_TIME} AS DATE) AS day FROM adlog_typed
+),
+cohorts AS (SELECT device_id, min(day) AS cohort_day FROM seen WHERE device_id IS NOT NULL AND day IS NOT NULL GROUP BY device_id),
+sizes AS (SELECT cohort_day, count(*)::BIGINT AS cohort_devices FROM cohorts GROUP BY cohort_day)
+SELECT cohort_day, (day - cohort_day)::INT AS days_after, any_value(cohort_devices) AS cohort_devices,
+  count(*)::BIGINT AS active_devices, count(*) / any_value(cohort_devices) AS retention
+FROM seen JOIN cohorts USING (device_id) JOIN sizes USING (cohort_day) WHERE day IS NOT NULL GROUP BY ALL"""
+DEVICE_TAG_CHANGES_SQL = f"""
+WITH dated AS (
+  SELECT {_DEVICE_ID} AS device_id, {_TAG} AS tag, CAST({_REQUEST_TIME} AS DATE) AS day FROM adlog_typed
+),
+days AS (SELECT list_sort(list(DISTINCT day)) AS d FROM dated WHERE day IS NOT NULL),
+counted AS (
+  SELECT device_id, tag, d[-2] AS earlier_day, d[-1] AS later_day,
+    count(*) FILTER (WHERE day = d[-2])::BIGINT AS earlier_cnt, count(*) FILTER (WHERE day = d[-1])::BIGINT AS later_cnt
+  FROM dated, days WHERE len(d) > 1 AND device_id IS NOT NULL AND tag IS NOT NULL GROUP BY ALL
+)
+SELECT *, later_cnt - earlier_cnt AS change FROM counted WHERE earlier_cnt <> later_cnt"""
+CLICK_ATTRIBUTION_SQL = f"""
+WITH {_PARSED_LINES},
+events AS (SELECT line_id, sessionid, requestmode, {_REQUEST_TIME} AS time FROM parsed WHERE iseffective = 1),
+pairs AS (
+  SELECT c.line_id, c.sessionid, c.time, i.line_id AS shown_id, i.time AS shown_time,
+    row_number() OVER (PARTITION BY c.line_id ORDER BY i.time DESC NULLS LAST, i.line_id) AS place
+  FROM (FROM events WHERE requestmode = 3) c
+  LEFT JOIN (FROM events WHERE requestmode = 2) i ON i.sessionid = c.sessionid AND c.sessionid <> '' AND i.time <= c.time
+)
+SELECT line_id AS click_line_id, sessionid, time AS click_time, shown_id AS impression_line_id,
+  shown_time AS impression_time, date_diff('second', shown_time, time) AS seconds_to_click
+FROM pairs WHERE place = 1"""
+APP_DICTIONARY_HISTORY_SQL = f"""
+WITH {_STORE},
+named AS (SELECT appid, batch::INT AS batch, arg_max(appname, line_no) AS appname FROM entries GROUP BY ALL),
+starts AS (
+  SELECT * FROM named n WHERE appname IS DISTINCT FROM
+    (SELECT arg_max(p.appname, p.batch) FROM named p WHERE p.appid = n.appid AND p.batch < n.batch)
+)
+SELECT appid, appname, batch AS from_batch,
+  (SELECT min(l.batch) FROM starts l WHERE l.appid = s.appid AND l.batch > s.batch) AS to_batch
+FROM starts s"""

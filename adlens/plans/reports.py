@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import approx, devices, geo, ingest, kpis, media
+from adlens.operators import approx, campaigns, devices, dictionary, geo, ingest, kpis, media
 from adlens.plans import jobs, tables
 from adlens.session import work_dir
 from adlens.sinks import jdbc
@@ -212,12 +212,12 @@ def region_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpis(tables.typed(spark, tables_dir), dialect="standard")
 
 
-def record_metric_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each log record adds to the eleven cascade metrics, to trace a region's totals to its records."""
-    flagged = tables.typed(spark, tables_dir)
+def log_record_kpi_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each kept log line adds to the eleven cascade metrics, to trace a region's totals to its lines."""
+    flagged = ingest.typed_log(tables.lines(spark, tables_dir), keep=["line_id"])
     for add in (kpis.with_request_flags, kpis.with_bid_flags, kpis.with_ad_flags, kpis.with_media_flags, kpis.with_spend):
         flagged = add(flagged)
-    return flagged.select("sessionid", "provincename", "cityname", *kpis.METRICS)
+    return flagged.select("line_id", "provincename", "cityname", *kpis.METRICS)
 
 
 def region_kpis_database_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,3 +477,33 @@ def dictionary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         "impressions", "resolved_impressions",
         F.when(F.col("impressions") > 0, F.col("resolved_impressions") / F.col("impressions")).alias("impression_share"),
     )
+
+
+# ---------------------------------------------------------------- campaigns
+
+def order_reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.reach_and_frequency(tables.typed(spark, tables_dir))
+
+
+def order_spend_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.spend_pacing(tables.typed(spark, tables_dir))
+
+
+def keyword_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.keyword_performance(tables.typed(spark, tables_dir))
+
+
+def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.device_retention(tables.typed(spark, tables_dir))
+
+
+def device_tag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.tag_changes(tables.typed(spark, tables_dir))
+
+
+def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.click_attribution(ingest.typed_log(tables.lines(spark, tables_dir), keep=["line_id"]))
+
+
+def app_dictionary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dictionary.name_history(tables.dictionary_entries(spark, tables_dir), tables.update_entries(spark, tables_dir))

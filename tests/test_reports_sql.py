@@ -31,7 +31,7 @@ CASES = {
     "city_traffic_share": sql.CITY_TRAFFIC_SHARE_SQL,
     "region_request_funnel": sql.REGION_REQUEST_FUNNEL_SQL,
     "region_kpis": sql.REGION_KPIS_SQL,
-    "record_metric_flags": sql.RECORD_METRIC_FLAGS_SQL,
+    "log_record_kpi_flags": sql.LOG_RECORD_KPI_FLAGS_SQL,
     "region_kpis_cascade_from_parquet": sql.REGION_KPIS_CASCADE_SQL,
     "region_kpis_cascade_from_text": sql.REGION_KPIS_CASCADE_FROM_LINES_SQL,
     "combined_region_kpis": sql.COMBINED_REGION_KPIS_SQL,
@@ -62,6 +62,13 @@ CASES = {
     "distinct_provinces": sql.DISTINCT_PROVINCES_SQL,
     "app_hourly_funnel": sql.APP_HOURLY_FUNNEL_SQL,
     "dictionary_coverage": sql.DICTIONARY_COVERAGE_SQL,
+    "order_reach_frequency": sql.ORDER_REACH_FREQUENCY_SQL,
+    "order_spend_pacing": sql.ORDER_SPEND_PACING_SQL,
+    "keyword_performance": sql.KEYWORD_PERFORMANCE_SQL,
+    "device_retention": sql.DEVICE_RETENTION_SQL,
+    "device_tag_changes": sql.DEVICE_TAG_CHANGES_SQL,
+    "click_attribution": sql.CLICK_ATTRIBUTION_SQL,
+    "app_dictionary_history": sql.APP_DICTIONARY_HISTORY_SQL,
 }
 
 
