@@ -15,8 +15,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,47 +108,39 @@ def click_propensity(log: DataFrame, test_share: float = 0.2, reg: float = 0.01)
 
 # ---------------------------------------------------------------- device segments
 
-def device_features(log: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per device: records, distinct apps, provinces and addresses, and its ad-slot tag mix.
+#: What a device's records are shared out over, each into this many hashed classes.
+MIX_COLUMNS, MIX_CLASSES = ("tag", "appid", "provincename"), 16
 
-    The tag mix is pivoted over the ad-slot tags present, a small set bounded
-    by the number of slot types.
+
+def device_features(log: DataFrame) -> DataFrame:
+    """Per device: records, apps, provinces, main tag and province, and ``mix``.
+
+    ``mix`` holds the shares of its records by ad-slot tag, app and province.
+    Values are hashed into a fixed number of classes, so one aggregation makes
+    all features however many apps or tags the log holds.
     """
-    tagged = log.withColumn("device_id", device_id()).where(F.col("device_id").isNotNull()).withColumn(
-        "tag", F.coalesce(slot_tag(), F.lit("none"))
-    )
-    base = tagged.groupBy("device_id").agg(
+    tagged = log.select(device_id().alias("device_id"), F.coalesce(slot_tag(), F.lit("none")).alias("tag"), "appid", "provincename")
+    shares = [
+        (F.count_if(F.pmod(F.xxhash64(column), F.lit(MIX_CLASSES)) == n) / F.count("*"))
+        for column in MIX_COLUMNS for n in range(MIX_CLASSES)
+    ]
+    return tagged.where("device_id IS NOT NULL").groupBy("device_id").agg(
         F.count("*").alias("rows"),
-        F.count_distinct(F.when(F.col("appid") != "", F.col("appid"))).alias("apps"),
-        F.count_distinct("provincename").alias("provinces"),
-        F.count_distinct(F.when(F.col("ip") != "", F.col("ip"))).alias("ips"),
+        F.approx_count_distinct(F.nullif("appid", F.lit(""))).alias("apps"),
+        F.approx_count_distinct("provincename").alias("provinces"),
+        F.mode("tag", True).alias("main_tag"),
+        F.mode("provincename", True).alias("main_province"),
+        F.array(*shares).alias("mix"),
     )
-    mix = tagged.groupBy("device_id").pivot("tag").agg(F.count(F.lit(1))).na.fill(0)
-    tag_cols = [c for c in mix.columns if c != "device_id"]
-    return base.join(mix, "device_id"), tag_cols
 
 
 def device_segments(log: DataFrame, k: int = 6) -> DataFrame:
-    """Cluster devices by tag mix (shares), app breadth, reach and volume with k-means."""
-    features, tag_cols = device_features(log)
-    shares = [(F.col(f"`{c}`") / F.col("rows")).alias(f"share_{i}") for i, c in enumerate(tag_cols)]
-    prepared = features.select(
-        "device_id", "rows", "apps", "provinces",
-        F.log1p("rows").alias("log_rows"), F.log1p("apps").alias("log_apps"),
-        F.log1p("provinces").alias("log_provinces"), *shares,
-    )
-    share_names = [f"share_{i}" for i in range(len(tag_cols))]
-    assembler = VectorAssembler(inputCols=["log_rows", "log_apps", "log_provinces", *share_names], outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+    """Cluster devices by the mix of their ad-slot tags, apps and provinces, and by volume, with k-means."""
+    features = device_features(log).withColumn("mix", array_to_vector("mix")).withColumn("volume", F.log10("rows"))
+    assembler = VectorAssembler(inputCols=["volume", "mix"], outputCol="features")
     kmeans = KMeans(k=k, seed=SEED, maxIter=30, featuresCol="features", predictionCol="segment")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(prepared)
-    segmented = model.transform(prepared)
-    dominant = F.expr(
-        "element_at(array(" + ", ".join(f"'{c}'" for c in tag_cols) + "), "
-        "cast(array_position(array(" + ", ".join(share_names) + "), array_max(array("
-        + ", ".join(share_names) + "))) as int))"
-    ) if tag_cols else F.lit(None)
-    return segmented.select("device_id", "segment", "rows", "apps", "provinces", dominant.alias("main_tag"))
+    segmented = Pipeline(stages=[assembler, kmeans]).fit(features).transform(features)
+    return segmented.select("device_id", "segment", "rows", "apps", "provinces", "main_tag", "main_province")
 
 
 # ---------------------------------------------------------------- automated traffic

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adlens.operators import geo, ingest, kpis
 from adlens.plans import jobs
 from adlens.sinks import jdbc
-from adlens.sinks.keyvalue import DirectoryStore
+from adlens.sinks.keyvalue import client_factory
 from adlens.sources.dictionary import parse_dictionary, read_dictionary_lines, read_dictionary_text
 from adlens.sources.logs import read_line_table, read_text_lines, read_typed_log
 
@@ -122,9 +122,9 @@ def dictionary_upsert_job(spark, dictionary_path, updates_path, root):
     return final
 
 
-def dictionary_publish_job(spark, store_path, store_dir):
-    """Publish a dictionary version's pairs to a file-per-key store in ``store_dir``."""
-    return jobs.publish_dictionary(spark.read.parquet(store_path), DirectoryStore(store_dir))
+def dictionary_publish_job(spark, store_path, client):
+    """Publish a dictionary version's pairs to the store that the factory ``client`` (``module:function``) opens."""
+    return jobs.publish_dictionary(spark.read.parquet(store_path), client_factory(client))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -17,7 +17,6 @@ from adlens.operators import approx, campaigns, devices, dictionary, geo, ingest
 from adlens.plans import jobs, tables
 from adlens.session import work_dir
 from adlens.sinks import jdbc
-from adlens.sinks.keyvalue import DirectoryStore
 from adlens.sources.dictionary import latest_entries, parse_dictionary
 
 
@@ -118,19 +117,6 @@ def app_dictionary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dictionary_store(spark, tables_dir)
 
 
-def app_dictionary_key_value_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the merged dictionary to a key-value store and return the pairs published.
-
-    Without a configured store the pairs go to a file-per-key store in the
-    work area (``spark.adlens.kvDir`` overrides it).
-    """
-    store = _dictionary_store(spark, tables_dir)
-    root = spark.conf.get("spark.adlens.kvDir", None) or work_dir(spark, "kv")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return jobs.publish_dictionary(store, DirectoryStore(root))
-
-
 def unresolved_app_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return media.unresolved_apps(tables.typed(spark, tables_dir), tables.dictionary_entries(spark, tables_dir))
 

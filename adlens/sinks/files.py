@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Folder name for the key ''. Spark itself would put '' and NULL in one folder.
+EMPTY_KEY = "__EMPTY__"
+
+
+def folder_keys(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``df`` with '' in the partition columns named so that it gets a folder of its own."""
+    return df.withColumns({c: F.when(F.col(c) == "", EMPTY_KEY).otherwise(F.col(c)) for c in by})
+
+
 def _writer(df: DataFrame, mode: str, single_file: bool):
     out = df.repartition(1) if single_file else df
     return out.write.mode(mode).option("partitionOverwriteMode", "static")
@@ -29,7 +38,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error", partition_by: S
 def write_json(df: DataFrame, path: str, by: Sequence[str] = ("provincename", "cityname"),
                mode: str = "overwrite") -> None:
     """JSON lines under ``by`` partition folders; records hold only the other columns."""
-    _writer(df, mode, False).partitionBy(*by).json(path)
+    _writer(folder_keys(df, by), mode, False).partitionBy(*by).json(path)
 
 
 def delimited_lines(df: DataFrame, keys: Sequence[str], values: Sequence[str], as_double: bool = False,
@@ -71,7 +80,7 @@ def write_sorted_partitions(df: DataFrame, path: str, by: str, order: Sequence[C
     The line text is rendered before the write because Spark drops the
     partition column from file bodies.
     """
-    rendered = df.select(F.col(by), *[F.col(c) for c in df.columns if c != by], line.alias("_line"))
+    rendered = folder_keys(df.withColumn("_line", line), [by])
     (
         rendered.repartition(F.col(by))
         .sortWithinPartitions(F.col(by), *order)
@@ -84,12 +93,11 @@ def write_sorted_partitions(df: DataFrame, path: str, by: str, order: Sequence[C
 def read_partitioned(spark, path: str, fmt: str, schema: T.StructType, partition_columns: Sequence[str]) -> DataFrame:
     """Read back a partitioned export with string partition keys.
 
-    Partition folders cannot tell '' from NULL (both are written as the
-    default partition), so both come back as ''.
+    Keys come back as they were written, '' and NULL included.
     """
     df = (
         spark.read.format(fmt).schema(schema)
         .option("basePath", path)
         .load(path)
     )
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in partition_columns})
+    return df.withColumns({c: F.when(F.col(c) != EMPTY_KEY, F.col(c)).when(F.col(c) == EMPTY_KEY, "") for c in partition_columns})

@@ -8,6 +8,7 @@ reruns idempotent: a repeated write stores the same value again.
 
 from __future__ import annotations
 
+import importlib
 from collections.abc import Callable
 from typing import Protocol
 
@@ -38,52 +39,7 @@ def write_key_values(df: DataFrame, key: str, value: str,
     df.select(key, value).foreachPartition(publish)
 
 
-class DirectoryStore:
-    """A key-value store kept as one small file per key in a shared folder.
-
-    Writing a key replaces its file atomically, so concurrent and repeated
-    writes of the same pair are safe. Useful where no networked store exists.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self) -> "DirectoryStore":
-        import os
-
-        os.makedirs(self.root, exist_ok=True)
-        return self
-
-    def _path(self, key: str) -> str:
-        import hashlib
-        import os
-
-        return os.path.join(self.root, hashlib.sha1(key.encode("utf-8")).hexdigest())
-
-    def set(self, key: str, value: str) -> None:
-        import json
-        import os
-        import tempfile
-
-        fd, tmp = tempfile.mkstemp(dir=self.root, prefix=".tmp-")
-        with os.fdopen(fd, "w", encoding="utf-8") as fh:
-            json.dump({"key": key, "value": value}, fh, ensure_ascii=False)
-        os.replace(tmp, self._path(key))
-
-    def close(self) -> None:
-        return None
-
-    def items(self) -> dict[str, str]:
-        import json
-        import os
-
-        out = {}
-        if not os.path.isdir(self.root):
-            return out
-        for name in os.listdir(self.root):
-            if name.startswith(".tmp-"):
-                continue
-            with open(os.path.join(self.root, name), encoding="utf-8") as fh:
-                rec = json.load(fh)
-            out[rec["key"]] = rec["value"]
-        return out
+def client_factory(name: str) -> Callable[[], KeyValueClient]:
+    """The factory that ``package.module:function`` names; the module must be importable on executors too."""
+    module, _, function = name.partition(":")
+    return getattr(importlib.import_module(module), function)

@@ -30,6 +30,18 @@ def test_segments_cover_every_device_once(spark):
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(4))
 
 
+def test_segments_tell_regions_and_tags_apart(spark):
+    """Made-up devices of two habits: where they are, and which slots and apps they use."""
+    i = F.col("id")
+    habit = (i % 40 < 20).cast("int")
+    log = spark.range(800).select(
+        F.concat(F.lit("d"), i % 40).alias("imei"), *(F.lit("").alias(c) for c in ("mac", "idfa", "openudid", "androidid")),
+        (habit * 3 + 1).alias("adspacetype"), F.concat(F.lit("A"), habit).alias("appid"), F.concat(F.lit("P"), habit).alias("provincename"),
+    )
+    found = models.device_segments(log, k=2)
+    assert found.select("segment", "main_province").distinct().count() == 2 == found.select("segment").distinct().count()
+
+
 def test_devices_that_keep_their_address_are_flagged_and_busy_ones_are_not(spark):
     log = tables.typed(spark, data_dir("odd"))
 

@@ -13,7 +13,7 @@ from adlens.operators import geo
 from adlens.operators.ingest import typed_log
 from adlens.plans import jobs
 from adlens.sinks import files, jdbc
-from adlens.sinks.keyvalue import DirectoryStore, write_key_values
+from adlens.sinks.keyvalue import write_key_values
 from tests.conftest import assert_same_rows, rows
 from tests.golden import dictionary_lines, golden_lines, golden_log
 
@@ -83,12 +83,33 @@ def test_jdbc_replaces_table(spark):
 
 
 def test_key_value_publish_is_idempotent(spark, scratch):
-    store = DirectoryStore(f"{scratch}/kv")
-    pairs = spark.createDataFrame([("a1", "Daily"), ("a2", ""), ("a3", "名字 😀")], "appid string, appname string")
-    DirectoryStore(f"{scratch}/kv")().set("other", "kept")
-    write_key_values(pairs.repartition(3), "appid", "appname", store)
-    write_key_values(pairs, "appid", "appname", store)
-    assert store.items() == {"a1": "Daily", "a2": "", "a3": "名字 😀", "other": "kept"}
+    def connect():
+        class Client:
+            """One file per key, enough to see what tasks have written."""
+
+            def set(self, key, value):
+                with open(f"{scratch}/{key}", "w", encoding="utf-8") as file:
+                    file.write(value)
+
+            def close(self):
+                pass
+
+        return Client()
+
+    pairs = {"a1": "Daily", "a2": "", "a3": "名字 😀"}
+    table = spark.createDataFrame(list(pairs.items()), "appid string, appname string")
+    connect().set("other", "kept")
+    write_key_values(table.repartition(3), "appid", "appname", connect)
+    write_key_values(table, "appid", "appname", connect)
+    assert {key: open(f"{scratch}/{key}", encoding="utf-8").read() for key in os.listdir(scratch)} == pairs | {"other": "kept"}
+
+
+def test_empty_and_missing_region_names_have_folders_of_their_own(spark, scratch):
+    counts = spark.createDataFrame([("", "", 1), (None, "", 2), ("", None, 3), (None, None, 4)],
+                                   "provincename string, cityname string, cnt bigint")
+    files.write_json(counts, f"{scratch}/json")
+    back = files.read_partitioned(spark, f"{scratch}/json", "json", counts.schema, ["provincename", "cityname"])
+    assert_same_rows(rows(back.select(*counts.columns)), rows(counts))
 
 
 def test_parquet_sink_refuses_existing_path(spark, scratch):
