@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.devices import device_id, device_id_source, slot_tag
 from adlens.functions.timeparse import request_day, request_time
+from adlens.session import checkpoint_dir
 from adlens.schema import GEO
 
 
@@ -90,13 +91,15 @@ def heavy_devices(log: DataFrame, n: int = 100) -> DataFrame:
     Ranking all devices with one window would sort them in a single task.
     Instead the distinct record counts are tallied; only the ``n`` largest
     counts can carry a rank <= ``n``, and those few rows get their rank from
-    a running sum of how many devices hold each larger count.
+    a running sum of how many devices hold each larger count. The table of
+    devices is used twice and therefore stored, so the log is read once.
     """
+    checkpoint_dir(log.sparkSession)
     ip = F.when(F.col("ip") != "", F.col("ip"))
     per_device = identified_devices(with_device_id(log)).groupBy("device_id").agg(
         F.count("*").alias("rows"),
         F.count_distinct(ip).alias("distinct_ips"),
-    )
+    ).checkpoint(eager=True)
     tallies = (
         per_device.groupBy("rows").agg(F.count("*").alias("devices"))
         .orderBy(F.desc("rows")).limit(n)

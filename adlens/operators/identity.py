@@ -99,11 +99,23 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     return children.unionByName(roots)
 
 
+def identifier_sets(log: DataFrame, *by: str) -> DataFrame:
+    """Distinct sets of identifiers (and values of ``by``) with their record count ``cnt``.
+
+    The log is read once; everything after works on this stored, smaller table.
+    """
+    checkpoint_dir(log.sparkSession)
+    return record_nodes(log.groupBy(*DEVICE_ID_COLUMNS, *by).agg(F.count("*").alias("cnt"))).checkpoint(eager=True)
+
+
 def identity_graph(log: DataFrame) -> DataFrame:
     """One row per identifier: its group, the group's size and the records it appears on."""
-    records = record_nodes(log.select(*DEVICE_ID_COLUMNS))
-    per_node = records.select(F.explode("labels").alias("node")).groupBy("node").agg(F.count("*").alias("rows"))
-    linked = connected_components(star_edges(records))
+    return _grouped_identifiers(identifier_sets(log))
+
+
+def _grouped_identifiers(sets: DataFrame) -> DataFrame:
+    per_node = sets.select(F.explode("labels").alias("node"), "cnt").groupBy("node").agg(F.sum("cnt").alias("rows"))
+    linked = connected_components(star_edges(sets))
     nodes = per_node.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = nodes.groupBy("component").agg(F.count("*").alias("component_size"))
     return nodes.join(sizes, "component").select(
@@ -113,16 +125,15 @@ def identity_graph(log: DataFrame) -> DataFrame:
     )
 
 
-def identity_tags(log: DataFrame, graph: DataFrame | None = None) -> DataFrame:
+def identity_tags(log: DataFrame) -> DataFrame:
     """Tag counts per identity group, merging a device seen under different identifiers.
 
     Records are counted per (least label, tag) first, so only those counts are
     joined to the group table.
     """
-    records = record_nodes(log.select(*DEVICE_ID_COLUMNS, slot_tag().alias("tag")))
-    per_anchor = records.groupBy("anchor", "tag").agg(F.count("*").alias("cnt"))
-    g = identity_graph(log) if graph is None else graph
-    membership = g.select(
+    sets = identifier_sets(log.withColumn("tag", slot_tag()), "tag")
+    per_anchor = sets.groupBy("anchor", "tag").agg(F.sum("cnt").alias("cnt"))
+    membership = _grouped_identifiers(sets).select(
         F.concat("id_type", F.lit(":"), "id_value").alias("anchor"), "component", "component_size"
     )
     per_group_tag = (

@@ -9,15 +9,13 @@ app ids or regions is collected on the driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.devices import device_id, slot_tag
@@ -29,7 +27,7 @@ HASH_FEATURES = 1 << 14
 SEED = 7
 
 
-def _held_out(key: str, test_share: float) -> F.Column:
+def _held_out(key: str, test_share: float) -> Column:
     """Deterministic split by key, so every row of a key lands on the same side."""
     return (F.abs(F.xxhash64(F.col(key))) % 1000) < int(test_share * 1000)
 
@@ -65,45 +63,41 @@ def impression_examples(log: DataFrame) -> DataFrame:
 _CLICK_INPUTS = ["appid", "provincename", "adspacetype", "client", "devicetype", "networkmannername", "ispname", "hour"]
 
 
-def click_propensity(log: DataFrame, test_share: float = 0.2, reg: float = 0.01) -> tuple[DataFrame, dict]:
+def click_propensity(log: DataFrame, test_share: float = 0.2, reg: float = 0.01) -> DataFrame:
     """Fit a logistic model of click given impression features and score every impression.
 
-    Returns the scored impressions (``split`` says whether a row trained the
-    model) and held-out metrics: area under the ROC curve, log loss of the
-    model and of the constant base rate.
+    ``split`` says whether a row trained the model; see :func:`click_metrics`.
     """
-    examples = impression_examples(log).withColumn(
-        "split", F.when(_held_out("sessionid", test_share), "test").otherwise("train")
-    ).withColumn("hour", F.coalesce(F.col("hour").cast("string"), F.lit("none"))).withColumn(
-        "adspacetype", F.col("adspacetype").cast("string")
-    ).withColumn("client", F.col("client").cast("string")).withColumn("devicetype", F.col("devicetype").cast("string"))
+    text = ("adspacetype", "client", "devicetype")
+    examples = impression_examples(log).withColumns({
+        "split": F.when(_held_out("sessionid", test_share), "test").otherwise("train"),
+        "hour": F.coalesce(F.col("hour").cast("string"), F.lit("none")),
+        "log_price": F.log1p(F.greatest(F.col("adprice"), F.lit(0.0))),
+        **{c: F.col(c).cast("string") for c in text},
+    })
     hasher = FeatureHasher(inputCols=_CLICK_INPUTS, outputCol="cat", numFeatures=HASH_FEATURES)
     assembler = VectorAssembler(inputCols=["cat", "log_price"], outputCol="features")
-    model_input = examples.withColumn("log_price", F.log1p(F.greatest(F.col("adprice"), F.lit(0.0))))
     lr = LogisticRegression(regParam=reg, elasticNetParam=0.0, maxIter=25, standardization=False)
-    train = model_input.where(F.col("split") == "train").persist()
-    model = Pipeline(stages=[hasher, assembler, lr]).fit(train)
-    scored = model.transform(model_input).withColumn(
-        "click_probability", vector_to_array("probability")[1]
+    model = Pipeline(stages=[hasher, assembler, lr]).fit(examples.where("split = 'train'"))
+    return model.transform(examples).select(
+        "sessionid", "appid", "provincename", F.col("adspacetype").cast("int").alias("adspacetype"), "label",
+        vector_to_array("probability")[1].alias("click_probability"), "split",
     )
-    test = scored.where(F.col("split") == "test")
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(test)
-    base = train.agg(F.avg("label")).first()[0] or 0.0
+
+
+def click_metrics(scored: DataFrame) -> dict[str, float]:
+    """Held-out area under the ROC curve and log loss, beside the loss of always giving the training click rate."""
+    test = scored.where("split = 'test'")
     eps = 1e-9
+    base = min(max(scored.where("split = 'train'").agg(F.avg("label")).first()[0] or 0.0, eps), 1 - eps)
+
+    def loss(p: Column) -> Column:
+        return F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p)))
+
     p = F.least(F.greatest("click_probability", F.lit(eps)), F.lit(1 - eps))
-    b = min(max(base, eps), 1 - eps)
-    losses = test.agg(
-        F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))).alias("model"),
-        F.avg(-(F.col("label") * F.lit(math.log(b))
-                + (1 - F.col("label")) * F.lit(math.log(1 - b)))).alias("base"),
-        F.count("*").alias("n"),
-    ).first()
-    train.unpersist()
-    metrics = {"auc": auc, "log_loss": losses["model"], "base_log_loss": losses["base"],
-               "base_rate": base, "test_rows": losses["n"]}
-    out = scored.select("sessionid", "appid", "provincename", F.col("adspacetype").cast("int").alias("adspacetype"),
-                        "label", "click_probability", "split")
-    return out, metrics
+    losses = test.agg(loss(p).alias("log_loss"), loss(F.lit(base)).alias("base_log_loss"), F.count("*").alias("test_rows")).first()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="click_probability", labelCol="label").evaluate(test)
+    return {"auc": auc, "base_rate": base, **losses.asDict()}
 
 
 # ---------------------------------------------------------------- device segments

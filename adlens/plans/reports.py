@@ -398,8 +398,7 @@ def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored effective impressions: the learned chance that the session goes on to a click."""
     from adlens.operators.models import click_propensity
 
-    scored, _ = click_propensity(tables.typed(spark, tables_dir))
-    return scored
+    return click_propensity(tables.typed(spark, tables_dir))
 
 
 def device_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

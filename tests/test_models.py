@@ -10,18 +10,29 @@ from adlens.plans import tables
 from tests.conftest import data_dir
 
 
-def test_click_model_beats_base_rate_on_held_out_sessions(spark):
-    log = tables.typed(spark, data_dir("sf0.1"))
-    scored, metrics = models.click_propensity(log)
-    shown = log.where("requestmode = 2 AND iseffective = 1").count()
-    assert scored.count() == shown
-    assert metrics["test_rows"] > 0
-    assert metrics["log_loss"] <= metrics["base_log_loss"] * 1.01
-    mean_p = scored.where("split = 'test'").agg(F.avg("click_probability")).first()[0]
-    assert abs(mean_p - metrics["base_rate"]) < 0.02
+def test_every_impression_is_scored_and_sessions_stay_on_one_side(spark):
+    log = tables.typed(spark, data_dir("sf0.01"))
+    scored = models.click_propensity(log)
+    assert scored.count() == log.where("requestmode = 2 AND iseffective = 1").count()
     assert scored.groupBy("sessionid").agg(F.countDistinct("split").alias("n")).where("n > 1").count() == 0
 
 
+def test_click_model_learns_which_app_is_clicked(spark):
+    """Made-up sessions: one app is clicked in 3 of 5 impressions, the others in 1 of 20."""
+    chance = F.when(F.col("id") % 4 == 0, 60).otherwise(5)
+    sessions = spark.range(4000).select(
+        "id", F.concat(F.lit("s"), "id").alias("sessionid"), F.concat(F.lit("A"), F.col("id") % 4).alias("appid"),
+        (F.pmod(F.xxhash64("id"), F.lit(100)) < chance).alias("clicked"),
+    )
+    shown = sessions.select("sessionid", "appid", F.lit(2).alias("requestmode"), F.lit("2026-12-01 10:00:00").alias("requestdate"))
+    clicks = sessions.where("clicked").select("sessionid", "appid", F.lit(3).alias("requestmode"), F.lit("2026-12-01 10:00:05").alias("requestdate"))
+    log = tables.typed(spark, data_dir("sf0.001")).where("false").unionByName(
+        shown.unionByName(clicks).withColumn("iseffective", F.lit(1)), allowMissingColumns=True
+    ).na.fill(0).na.fill("")
+    metrics = models.click_metrics(models.click_propensity(log))
+    assert metrics["auc"] > 0.75 and metrics["log_loss"] < 0.9 * metrics["base_log_loss"]
+
+
 def test_segments_cover_every_device_once(spark):
     log = tables.typed(spark, data_dir("sf0.01"))
     seg = models.device_segments(log, k=4)

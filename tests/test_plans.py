@@ -44,10 +44,16 @@ def test_small_dictionary_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan(joined)
 
 
-
 def test_media_report_aggregates_before_joining(spark):
     d = data_dir("sf0.01")
     report = jobs.media_kpis_current(tables.typed(spark, d), tables.dictionary_entries(spark, d))
     tree = plan(report).split("\n\n")[0]
     # The tree prints top-down: a partial aggregate must sit below (after) the join.
     assert "HashAggregate" in tree[tree.index("Join"):]
+
+
+def test_device_reports_read_the_log_once(spark):
+    d = data_dir("sf0.001")
+    for report in (reports.heavy_devices_top100, reports.device_identity_graph, reports.device_identity_tags):
+        # What is left to run starts from the stored table of devices.
+        assert "Scan parquet" not in plan(report(spark, d)), report.__name__
