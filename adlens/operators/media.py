@@ -24,6 +24,7 @@ from adlens.sources.dictionary import latest_entries
 
 UNKNOWN_APP = "不明确"  # "unknown": the name given to apps the dictionary does not know
 
+
 def identified_apps(log: DataFrame) -> DataFrame:
     """Drop records whose app id and app name are both ''."""
     both_empty = (F.col("appid") == "") & (F.col("appname") == "")
@@ -68,11 +69,6 @@ def media_requests(named_log: DataFrame, name: str = "app_name") -> DataFrame:
     )
 
 
-def media_kpis(named_log: DataFrame, name: str = "newname") -> DataFrame:
-    """Standard metrics per (appid, resolved name)."""
-    return named_log.groupBy("appid", name).agg(*metric_aggregates("standard"))
-
-
 def dictionary_conflicts(entries: DataFrame) -> DataFrame:
     """App ids whose lines carry two or more distinct names."""
     return (
@@ -121,16 +117,3 @@ def app_name_drift(log: DataFrame, entries: DataFrame) -> DataFrame:
         .where(F.col("log_appname") != F.col("dictionary_appname"))
         .select("appid", "log_appname", "dictionary_appname", "rows")
     )
-
-
-def top_apps_by_province(named_log: DataFrame, n: int = 5, name: str = "app_name") -> DataFrame:
-    """The ``n`` apps with most effective impressions per province, ties kept."""
-    from adlens.operators.geo import rank_within
-
-    shown = (F.col("requestmode") == 2) & (F.col("iseffective") == 1)
-    counts = (
-        named_log.where(shown)
-        .groupBy("provincename", name)
-        .agg(F.count("*").alias("impressions"))
-    )
-    return rank_within(counts, ["provincename"], "impressions").where(F.col("rank") <= n)
