@@ -3,7 +3,11 @@
 Texts are read as templates: numbers, names and units become typed placeholders.
 Windows of template words are joined by hash between documents and benchmark
 items. A match counts only if its slots are consistent, that is, if each value of
-the item was replaced by one and the same value throughout.
+the item was replaced by one and the same value throughout. Windows that are
+mostly placeholders would fit anything, so they are joined by their literal words.
+
+Short items and items without enough fixed words are found by their literal
+words too: each item has one literal window of its own length.
 """
 
 from __future__ import annotations
@@ -24,10 +28,14 @@ from adlens.llm.shingles import REMEMBERED, combine
 from adlens.llm.skew import join_hot
 from adlens.session import ship_package
 
-#: Template words in a window, and how many of them may be placeholders.
+#: Template words in a window, and with how many placeholders it is still joined as a template.
 WINDOW, MAX_SLOTS = 8, 4
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.5
+#: Words of a literal window. Shorter items have one of their own length.
+PHRASE = 13
+#: Kinds of window: a template, one joined by its literal words instead, and a phrase (QUOTED and its length added).
+TEMPLATE, LITERAL, QUOTED = range(3)
 
 NUMBER_WORDS = frozenset(
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen"
@@ -68,8 +76,8 @@ class TemplateWords(dict):
         return code
 
 
-def template(text: str | None, known: TemplateWords) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """The text's template codes, which of them are placeholders, and its words.
+def template(text: str | None, known: TemplateWords) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """The text's template codes, which of them are placeholders, its literal codes, and its words.
 
     A capitalised word is a name unless it begins the text or a sentence.
     """
@@ -81,76 +89,105 @@ def template(text: str | None, known: TemplateWords) -> tuple[np.ndarray, np.nda
     flags = codes & np.uint64(FLAGS)
     begins = np.concatenate([[True], (flags[:-1] & np.uint64(ENDS)) != 0])[: len(flags)]
     name = ((flags & np.uint64(CAPITAL)) != 0) & ~begins
-    return np.where(name, np.uint64(NAME), codes & ~np.uint64(FLAGS)), name | ((flags & np.uint64(SLOT)) != 0), raw
+    slot, codes = (flags & np.uint64(SLOT)) != 0, codes & ~np.uint64(FLAGS)
+    literal = codes.copy()
+    literal[slot] = [xxhash.xxh3_64_intdigest(raw[i].strip(EDGES).lower().encode()) for i in np.flatnonzero(slot).tolist()]
+    return np.where(name, np.uint64(NAME), codes), name | slot, literal, raw
 
 
-WINDOWS = "window long, at int, slots array<string>"
+WINDOWS = "window long, kind int, at int, slots array<string>, totals array<int>"
 
 
-def template_windows(rows: DataFrame, id_col: str, text_col: str, wanted=None) -> DataFrame:
-    """``id_col, window, at, slots, n_windows`` for the windows of each text.
+def template_windows(rows: DataFrame, id_col: str, text_col: str, wanted=None, sizes: list[int] | None = None) -> DataFrame:
+    """``id_col, window, kind, at, slots, totals`` for the windows of each text.
 
-    ``at`` is the first word's number and ``slots`` holds the words behind the
-    placeholders. Texts shorter than a window have none. With a filter, only
-    windows that may be in it are returned.
+    ``at`` is the first word's number, ``slots`` holds the words behind the
+    placeholders of a template and ``totals`` the text's windows of each kind.
+    Phrases have the given ``sizes``, else PHRASE words or as many as the text
+    has. With a filter, only windows that may be in it are returned, and of equal
+    phrases the first.
     """
     ship_package(rows.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = TemplateWords()
         for part in (part for whole in batches for part in bounded(whole, "text")):
-            owner, window, at, slots, total = [], [], [], [], []
+            owner, window, kind, at, slots, total = [], [], [], [], [], []
             for row, text in enumerate(part["text"].to_pylist()):
-                codes, is_slot, raw = template(text, known)
-                hashes = combine(codes, WINDOW)
-                if not len(hashes):
+                codes, is_slot, literal, raw = template(text, known)
+                if not len(codes):
                     continue
-                many = np.convolve(is_slot, np.ones(WINDOW, np.int64), "valid") > MAX_SLOTS
-                chosen = np.flatnonzero(~many & (passes(wanted.value, hashes) if wanted else True))
+                hashes = combine(codes, WINDOW)
+                many = np.convolve(is_slot, np.ones(WINDOW, np.int64), "valid") > MAX_SLOTS if len(hashes) else np.zeros(0, bool)
+                lengths = sizes if sizes is not None else [min(PHRASE, len(literal))]
+                phrases = [combine(literal, size) for size in lengths]
+                kinds = np.concatenate(
+                    [np.where(many, LITERAL, TEMPLATE), *(np.full(len(p), QUOTED + size) for p, size in zip(phrases, lengths))]
+                )
+                found = np.concatenate([np.where(many, combine(literal, WINDOW), hashes), *phrases]) + kinds.astype(np.uint64)
+                places = np.concatenate([np.arange(len(h)) for h in (hashes, *phrases)])
+                chosen = np.arange(len(found))
+                if wanted:
+                    chosen = np.flatnonzero(passes(wanted.value, found))
+                    first = np.isin(np.arange(len(chosen)), np.unique(found[chosen], return_index=True)[1])
+                    chosen = chosen[first | (kinds[chosen] < QUOTED)]
                 owner += [row] * len(chosen)
-                total += [int((~many).sum())] * len(chosen)
-                window.append(hashes[chosen].view(np.int64))
-                at.append(chosen)
-                slots += [[raw[i].strip(EDGES).lower() for i in range(a, a + WINDOW) if is_slot[i]] for a in chosen.tolist()]
+                total += [np.bincount(np.minimum(kinds, QUOTED), minlength=3).tolist()] * len(chosen)
+                for column, values in ((window, found.view(np.int64)), (kind, kinds), (at, places)):
+                    column.append(values[chosen])
+                slots += [
+                    [raw[i].strip(EDGES).lower() for i in range(a, a + WINDOW) if is_slot[i]] if k == TEMPLATE else []
+                    for a, k in zip(places[chosen].tolist(), kinds[chosen].tolist())
+                ]
             if owner:
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["id"].take(pa.array(owner)), pa.array(np.concatenate(window)),
-                        pa.array(np.concatenate(at), pa.int32()), pa.array(slots, pa.list_(pa.string())), pa.array(total, pa.int32()),
+                        *(pa.array(np.concatenate(c), pa.int32()) for c in (kind, at)),
+                        pa.array(slots, pa.list_(pa.string())), pa.array(total, pa.list_(pa.int32())),
                     ],
-                    names=[id_col, "window", "at", "slots", "n_windows"],
+                    names=[id_col, "window", "kind", "at", "slots", "totals"],
                 )
 
     texts = rows.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, f"{id_col} long, {WINDOWS}, n_windows int")
+    return texts.mapInArrow(run, f"{id_col} long, {WINDOWS}")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, coverage, verbatim`` for each benchmark item that a document holds.
 
-    ``coverage`` is the share of the item's windows found with consistent slots,
-    COVERAGE at least; ``verbatim`` tells whether no slot was changed. Documents
-    without an item have no row, nor have documents or items without an id. Items
-    of fewer than WINDOW words are too short to be recognised.
+    A document holds an item if it has COVERAGE of the item's windows with
+    consistent slots, or the whole of an item shorter than PHRASE words.
+    ``coverage`` is the share found and ``verbatim`` tells whether no slot was
+    changed. Documents without an item have no row, nor have documents or items
+    without an id. An item of very few words is found wherever these words stand.
     """
     items = template_windows(benchmark.where("item_id IS NOT NULL"), "item_id", "text").distinct()
-    found = template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", "text", build_filter(items, "window"))
-    theirs = items.select("window", "item_id", "n_windows", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    matches = join_hot(found.drop("n_windows"), theirs, ["window"], "doc_id")
+    sizes = [r["size"] for r in items.where(F.col("kind") >= QUOTED).select((F.col("kind") - QUOTED).alias("size")).distinct().collect()]
+    found = template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", "text", build_filter(items, "window"), sizes)
+    theirs = items.select("window", "kind", "item_id", "totals", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    matches = join_hot(found.drop("totals"), theirs, ["window", "kind"], "doc_id")
     swaps = F.zip_with("item_slots", "slots", lambda theirs, ours: F.struct(theirs.alias("theirs"), ours.alias("ours")))
+    place = F.struct(F.least("kind", F.lit(QUOTED)).alias("kind"), "item_at")
     runs = (
-        matches.groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.array_distinct(F.flatten(F.collect_set(swaps))).alias("swaps"), F.collect_set("item_at").alias("places"))
+        matches.groupBy("doc_id", "item_id", "totals", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(swaps))).alias("swaps"), F.collect_set(place).alias("places"))
+    )
+    consistent = F.size(F.array_distinct(F.transform("swaps", lambda s: s["theirs"]))) == F.size("swaps")
+    literal = F.filter("places", lambda p: p["kind"] != TEMPLATE)
+    pairs = runs.groupBy("doc_id", "item_id", "totals").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.when(consistent, F.col("places")).otherwise(literal)))).alias("places"),
+        F.bool_and(F.when(consistent, F.forall("swaps", lambda s: s["theirs"] == s["ours"]))).alias("verbatim"),
     )
-    values = F.array_distinct(F.transform("swaps", lambda s: s["theirs"]))
+    count = lambda kind: F.size(F.filter("places", lambda p: p["kind"] == kind))
+    held = [count(kind) for kind in range(3)]
+    total = [F.element_at("totals", kind + 1) for kind in range(3)]
+    # Reworded items keep only their templates, so these also count by themselves.
+    templates = F.try_divide(held[TEMPLATE], total[TEMPLATE])
+    windows = F.try_divide(held[TEMPLATE] + held[LITERAL], total[TEMPLATE] + total[LITERAL])
+    quoted = F.try_divide(held[QUOTED], total[QUOTED])
     return (
-        runs.where(F.size(values) == F.size("swaps"))
-        .groupBy("doc_id", "item_id", "n_windows")
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-            F.bool_and(F.forall("swaps", lambda s: s["theirs"] == s["ours"])).alias("verbatim"),
-        )
-        .select("doc_id", "item_id", (F.col("found") / F.col("n_windows")).alias("coverage"), "verbatim")
+        pairs.select("doc_id", "item_id", F.greatest(templates, windows, quoted).alias("coverage"), F.coalesce("verbatim", F.lit(True)).alias("verbatim"))
         .where(F.col("coverage") >= COVERAGE)
     )
 

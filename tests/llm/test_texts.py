@@ -101,6 +101,20 @@ def test_reparameterised_questions_are_found_only_when_slots_agree(spark):
     assert drop_leaks(docs, benchmark.where("false")).count() == 7
 
 
+def test_short_items_and_items_of_mostly_placeholders_are_found(spark):
+    """Questions made up for the test."""
+    items = [
+        "Who discovered penicillin?", "What is the capital city of northern France?", "Compute 12 + 7 * 31 - 4 + 95 / 5 * 8 - 16",
+        "The Old Man And The Sea By Ernest Hemingway First Edition 1952 New York",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(
+        [*((i, f"they asked, {item} and went on") for i, item in enumerate(items)), (9, "Compute 13 + 6 * 30 - 5 + 94 / 4 * 9 - 17, who discovered it?")],
+        "doc_id long, text string",
+    )
+    assert {tuple(r) for r in find_leaks(docs, benchmark).collect()} == {(i, i, 1.0, True) for i in range(len(items))}
+
+
 def test_misspelled_terms_are_found():
     automaton = toxicity.TermAutomaton({"stupid": True, "lowei": False, "scum": True})
     found = {"stupid": 2, "stupidity": 2, "stvpid": 1, "stpid": 1, "stupiid": 1, "stupi": 1, "stuipd": 0, "loweix": 2, "lowex": 0, "scam": 0, "": 0}
