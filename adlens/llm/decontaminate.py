@@ -6,8 +6,8 @@ items. A match counts only if its slots are consistent, that is, if each value o
 the item was replaced by one and the same value throughout. Windows that are
 mostly placeholders would fit anything, so they are joined by their literal words.
 
-Short items and items without enough fixed words are found by their literal
-words too: each item has one literal window of its own length.
+Quotations are found by phrases, windows of literal words: one of them is enough,
+whatever share of the item it is. An item shorter than a phrase is one by itself.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ from adlens.session import ship_package
 
 #: Template words in a window, and with how many placeholders it is still joined as a template.
 WINDOW, MAX_SLOTS = 8, 4
-#: Share of an item's windows that a document must hold.
+#: Share of an item's windows that a document must hold, unless it quotes a phrase of the item.
 COVERAGE = 0.5
-#: Words of a literal window. Shorter items have one of their own length.
+#: Words of a phrase, which tells an item however long it is. Shorter items are one phrase.
 PHRASE = 13
 #: Kinds of window: a template, one joined by its literal words instead, and a phrase (QUOTED and its length added).
 TEMPLATE, LITERAL, QUOTED = range(3)
@@ -157,9 +157,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, coverage, verbatim`` for each benchmark item that a document holds.
 
     A document holds an item if it has COVERAGE of the item's windows with
-    consistent slots, or the whole of an item shorter than PHRASE words.
-    ``coverage`` is the share found and ``verbatim`` tells whether no slot was
-    changed. Documents without an item have no row, nor have documents or items
+    consistent slots, or any PHRASE words of it in a row, or the whole of a
+    shorter item. ``coverage`` is the share found and ``verbatim`` tells whether
+    no slot was changed. Documents without an item have no row, nor have documents or items
     without an id. An item of very few words is found wherever these words stand.
     """
     items = template_windows(benchmark.where("item_id IS NOT NULL"), "item_id", "text").distinct()
@@ -186,9 +186,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     templates = F.try_divide(held[TEMPLATE], total[TEMPLATE])
     windows = F.try_divide(held[TEMPLATE] + held[LITERAL], total[TEMPLATE] + total[LITERAL])
     quoted = F.try_divide(held[QUOTED], total[QUOTED])
-    return (
-        pairs.select("doc_id", "item_id", F.greatest(templates, windows, quoted).alias("coverage"), F.coalesce("verbatim", F.lit(True)).alias("verbatim"))
-        .where(F.col("coverage") >= COVERAGE)
+    reworded = F.coalesce(F.greatest(templates, windows) >= COVERAGE, F.lit(False))
+    return pairs.where(reworded | (held[QUOTED] > 0)).select(
+        "doc_id", "item_id", F.greatest(templates, windows, quoted).alias("coverage"),
+        (~reworded | F.coalesce("verbatim", F.lit(True))).alias("verbatim"),
     )
 
 

@@ -115,6 +115,15 @@ def test_short_items_and_items_of_mostly_placeholders_are_found(spark):
     assert {tuple(r) for r in find_leaks(docs, benchmark).collect()} == {(i, i, 1.0, True) for i in range(len(items))}
 
 
+def test_a_quotation_from_a_long_item_is_found(spark):
+    """Also if it is a small part of the item; words in another order are not one."""
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(59)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    quotes = {1: words[10:42], 2: words[30:43], 3: words[30:42], 4: words[::-1]}
+    docs = spark.createDataFrame([(i, " ".join(["before", *quote, "after"])) for i, quote in quotes.items()], "doc_id long, text string")
+    assert {(r.doc_id, r.verbatim) for r in find_leaks(docs, benchmark).collect()} == {(1, True), (2, True)}
+
+
 def test_misspelled_terms_are_found():
     automaton = toxicity.TermAutomaton({"stupid": True, "lowei": False, "scum": True})
     found = {"stupid": 2, "stupidity": 2, "stvpid": 1, "stpid": 1, "stupiid": 1, "stupi": 1, "stuipd": 0, "loweix": 2, "lowex": 0, "scam": 0, "": 0}
