@@ -17,9 +17,11 @@ from adlens.llm.exact import exact_duplicates
 from adlens.llm.html import extract_main_text
 from adlens.llm.labels import held_out
 from adlens.llm.lines import drop_frequent_lines
+from adlens.llm.mixing import mix_sources
 from adlens.llm.near import near_duplicates
 from adlens.llm.passages import shared_passages
 from adlens.llm.quality import score_quality
+from adlens.llm.repeats import periodic_runs
 from adlens.llm.sharding import shuffle_into_shards
 from adlens.llm.toxicity import score_toxicity
 
@@ -112,3 +114,26 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paragraphs of passages that several documents share, and which one of them stays."""
     return shared_passages(table(spark, tables_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the first one counts, then the one with the least period.
+    """
+    found = periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, period = -longest["start"], -longest["period"]
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), longest["length"].alias("length"), period.alias("period"),
+        F.floor(1000 * longest["length"] / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[^ \\t-\\r]+")).cast("long")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", words.alias("size"))
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"))
