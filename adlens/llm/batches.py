@@ -37,7 +37,7 @@ def bounded(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) -> Ite
 
 
 def map_column(
-    rows: DataFrame, column: str, add: dict[str, DataType], make: Callable[[], Callable[[list], tuple]]
+    rows: DataFrame, column: str, add: dict[str, DataType], make: Callable[[], Callable[[list], tuple]], limit: int = BATCH_BYTES
 ) -> DataFrame:
     """``rows`` with the columns ``add`` in place of ``column``.
 
@@ -54,7 +54,7 @@ def map_column(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for whole in batches:
-            for part in bounded(whole, column):
+            for part in bounded(whole, column, limit):
                 made = function(part[column].to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*(part[n] for n in names), *(m if isinstance(m, pa.Array) else pa.array(m) for m in made)],

@@ -31,8 +31,8 @@ NO_RANK = np.int32(2**31 - 1)
 TABLE_BITS = 19
 #: Pieces remembered per task; the memory is emptied when it is full.
 REMEMBERED = 200_000
-#: Cells of one matrix of pieces.
-MATRIX_CELLS = 1 << 20
+#: Cells of one matrix of pieces, and bytes of text encoded at once.
+MATRIX_CELLS = BATCH_BYTES = 1 << 20
 
 
 class PairTable:
@@ -192,23 +192,36 @@ def load_ranks(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Ranks({base64.b64decode(token): int(rank) for token, rank in pairs}))
 
 
-def encode_texts(docs: DataFrame, ranks: Broadcast, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks: Broadcast, text_col: str = "text", ids_col: str = "ids", bytes_col: str | None = None
+) -> DataFrame:
     """``docs`` with an array of token ids in place of the text.
 
-    NULL and empty texts give an empty array. Strings that look like special
-    tokens are ordinary text. Any Unicode text of any length can be encoded.
+    With ``bytes_col``, the ids are decoded again in the same pass, and their bytes
+    follow in that column. NULL and empty texts give an empty array. Strings that
+    look like special tokens are ordinary text. Any Unicode text of any length can be
+    encoded. Rows are encoded one by one, so repeated rows and ids don't matter, and
+    columns of ``docs`` named like an added one are replaced.
     """
 
     def make():
-        encode = ranks.value.codec.encode
+        codec = ranks.value.codec
 
         def run(texts: list) -> tuple:
-            ids, counts = encode(texts)
-            return (pa.ListArray.from_arrays(pa.array(offsets(counts)), pa.array(ids, pa.int32())),)
+            ids, counts = codec.encode(texts)
+            ends = offsets(counts)
+            made = (pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32())),)
+            return made if bytes_col is None else (*made, byte_array(*codec.decode(ids), ends))
 
         return run
 
-    return map_column(docs, text_col, {ids_col: ArrayType(IntegerType())}, make)
+    added = {ids_col: ArrayType(IntegerType())} | ({bytes_col: BinaryType()} if bytes_col else {})
+    return map_column(docs, text_col, added, make, BATCH_BYTES)
+
+
+def byte_array(data: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One value for each row from the bytes of all ids, their sizes, and where each row's ids end."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets(sizes)[ends]), pa.py_buffer(data)])
 
 
 def decode_ids(encoded: DataFrame, ranks: Broadcast, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
@@ -217,9 +230,7 @@ def decode_ids(encoded: DataFrame, ranks: Broadcast, ids_col: str = "ids", bytes
         decode = ranks.value.codec.decode
         for batch in chain.from_iterable(bounded(whole, ids_col) for whole in batches):
             counts = pc.list_value_length(batch[ids_col]).fill_null(0).to_numpy(zero_copy_only=False)
-            data, sizes = decode(batch[ids_col].flatten().to_numpy())
-            ends = offsets(sizes)[offsets(counts)]
-            texts = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            texts = byte_array(*decode(batch[ids_col].flatten().to_numpy()), offsets(counts))
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, bytes_col])
 
     rows = encoded.drop(bytes_col)

@@ -34,6 +34,8 @@ WINDOW, MAX_SLOTS = 8, 4
 COVERAGE = 0.5
 #: Words of a phrase, which tells an item however long it is. Shorter items are one phrase.
 PHRASE = 13
+#: Words of the shortest item that removes a document.
+SHORTEST = 5
 #: Kinds of window: a template, one joined by its literal words instead, and a phrase (QUOTED and its length added).
 TEMPLATE, LITERAL, QUOTED = range(3)
 
@@ -193,7 +195,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    gone = find_leaks(docs.select("doc_id", "text"), benchmark).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+    """The documents that hold no benchmark item of ``shortest`` words or more, with all their columns.
+
+    Very short items ("Yes", "In Paris") stand in many ordinary texts, so they
+    remove nothing. Rows go by id and text: a clean text stays when another one
+    shares its id, and repeated rows share their fate. Rows without an id, and
+    NULL and empty texts, stay.
+    """
+    long_enough = F.regexp_count("text", F.lit(r"\S+")) >= shortest
+    row = F.xxhash64("doc_id", "text")
+    known = docs.where("doc_id IS NOT NULL").select(row.alias("doc_id"), "text")
+    gone = find_leaks(known, benchmark.where(long_enough)).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_key", row).join(gone, F.col("_key") == F.col("_row"), "left_anti").select(*docs.columns)

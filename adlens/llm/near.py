@@ -194,6 +194,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, with all their columns."""
+    """The documents that are kept, with all their columns.
+
+    Of similar documents the one with the least id stays. Rows that share an id are
+    one document and share its fate, whatever their texts. Rows without an id, and
+    texts that are NULL, empty or blank, stay.
+    """
     gone = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

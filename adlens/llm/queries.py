@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.bpe import decode_ids, encode_texts, load_ranks
+from adlens.llm.bpe import encode_texts, load_ranks
 from adlens.llm.decontaminate import find_leaks
 from adlens.llm.exact import exact_duplicates
 from adlens.llm.html import extract_main_text
@@ -91,7 +91,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     """Token counts and digests of the token ids and of the text decoded from them."""
     ranks = load_ranks(docs.sparkSession, rank_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks).select(
+    return encode_texts(docs.select("doc_id", "text"), ranks, bytes_col="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),

@@ -48,6 +48,21 @@ def test_encoding_a_table_round_trips(spark):
     assert {r.doc_id: bytes(r.decoded).decode() for r in got} == {i: t or "" for i, t, _ in rows}
 
 
+def test_encoding_and_decoding_in_one_pass(spark):
+    docs = spark.createDataFrame([(1, None), (2, "Tokens, tokens."), (2, "é" * 9)], "doc_id long, text string")
+    ranks = load_ranks(spark, RANKS)
+    apart = decode_ids(encode_texts(docs, ranks), ranks).collect()
+    assert encode_texts(docs, ranks, bytes_col="decoded").collect() == apart
+    assert encode_texts(docs.limit(0), ranks, bytes_col="decoded").count() == 0
+
+
+def test_short_items_and_shared_ids_remove_no_clean_document(spark):
+    question = "which river flows through the old town of the northern province"
+    docs = spark.createDataFrame([(1, f"so {question} then"), (1, "yes a clean text"), (2, "we met in Paris")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "Paris"), (3, question)], "item_id long, text string")
+    assert sorted(r.text for r in drop_leaks(docs, benchmark).collect()) == ["we met in Paris", "yes a clean text"]
+
+
 def test_shards_are_gapless_even_and_keep_every_row(spark):
     rows = [(i % 400 or None, "same" if i % 3 else str(i)) for i in range(1003)]
     got = shuffle_into_shards(spark.createDataFrame(rows, "doc_id long, slot string").withColumnRenamed("slot", "text"), 8).collect()
