@@ -60,9 +60,8 @@ def int_token_is_valid(token: Column) -> Column:
 
 
 def double_token_is_valid(token: Column) -> Column:
-    """True where ``token`` is a decimal literal that reads as a double; hexadecimal ones are not."""
-    trimmed = F.regexp_replace(token, _EDGE_CONTROL, "")
-    return trimmed.rlike(DOUBLE_TOKEN) & ~trimmed.rlike(r"\A[+-]?0[xX]")
+    """True where ``token`` is a decimal or hexadecimal literal that reads as a double."""
+    return F.regexp_replace(token, _EDGE_CONTROL, "").rlike(DOUBLE_TOKEN)
 
 
 def coerce_int(token: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adlens.functions.devices import slot_tag
 from adlens.functions.timeparse import request_day, request_hour, request_time
 from adlens.operators.devices import identified_devices, with_device_id
+from adlens.session import checkpoint_dir
 
 HAS_ORDER = "adorderid <> 0"
 IMPRESSION, CLICK = "requestmode = 2 AND iseffective = 1", "requestmode = 3 AND iseffective = 1"
@@ -104,3 +105,75 @@ def click_attribution(log: DataFrame) -> DataFrame:
         (-F.col("shown.order")).alias("impression_line_id"), F.col("shown.time").alias("impression_time"),
         (F.unix_timestamp("time") - F.unix_timestamp("shown.time")).alias("seconds_to_click"),
     )
+
+
+#: Report levels by the grouping id of (advertiser, order, creative).
+LEVELS = {7: "total", 3: "advertiser", 1: "order", 0: "creative"}
+
+
+def campaign_totals(log: DataFrame) -> DataFrame:
+    """Impressions, clicks, spend and reach per creative, order, advertiser and overall, from one scan.
+
+    Records are first added up per creative and device, so the subtotals are formed
+    from far fewer rows. ``level`` tells a subtotal's NULL from a key that is NULL.
+    """
+    keys = ["advertisersid", "adorderid", "adcreativeid"]
+    won = F.expr("coalesce(iseffective = 1 AND isbilling = 1 AND iswin = 1, false)")
+    per_device = with_device_id(log).groupBy(*keys, "device_id").agg(
+        F.count_if(F.expr(IMPRESSION)).alias("impressions"), F.count_if(F.expr(CLICK)).alias("clicks"),
+        F.sum(F.when(won, F.coalesce("winprice", F.lit(0.0)) / 1000).otherwise(0.0)).alias("spend"),
+    )
+    totals = per_device.rollup(*keys).agg(
+        F.grouping_id().alias("id"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), F.sum("spend").alias("spend"),
+        F.count_distinct(F.when(F.col("impressions") > 0, F.col("device_id"))).alias("reach"),
+    )
+    level = F.coalesce(*(F.when(F.col("id") == n, name) for n, name in LEVELS.items()))
+    return totals.select(level.alias("level"), *keys, "impressions", "clicks", "spend", "reach")
+
+
+#: Wins that the rhythm of all orders counts for in an order's own rhythm.
+RHYTHM_WINS = 48.0
+
+
+def _hourly_spend(log: DataFrame) -> DataFrame:
+    """``adorderid, request_hour, hour, day, spend, wins, squares`` for every hour between an order's first and last one."""
+    won = log.where("iseffective = 1 AND isbilling = 1 AND iswin = 1").where(HAS_ORDER).where("winprice > 0")
+    price = F.col("winprice") / 1000
+    spent = won.select("adorderid", request_hour().alias("request_hour"), price.alias("price")).where("request_hour IS NOT NULL")
+    hours = spent.groupBy("adorderid", "request_hour").agg(
+        F.sum("price").alias("spend"), F.count("*").alias("wins"), F.sum(F.col("price") * F.col("price")).alias("squares"))
+    span = hours.groupBy("adorderid").agg(F.min("request_hour").alias("first"), F.max("request_hour").alias("last"))
+    grid = span.select("adorderid", F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("request_hour"))
+    filled = grid.join(hours, ["adorderid", "request_hour"], "left").na.fill(0, ["spend", "wins", "squares"])
+    return filled.withColumns({"hour": F.hour("request_hour"), "day": F.to_date("request_hour")})
+
+
+def spend_anomalies(log: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """Hours in which an order spent far more or less than its usual daily rhythm.
+
+    ``expected`` is the median spend of the order's other days, times the share of a
+    day's wins that this hour has on those days. Orders with few wins lean on the
+    rhythm of all orders. ``deviation`` counts spreads from it: wins arrive at
+    random, so the spread follows from what is expected and from the usual price of
+    a win, and is never less than one win. Hours beyond ``threshold`` are returned.
+    Orders seen on one day only have no usual day and are left out.
+    """
+    checkpoint_dir(log.sparkSession)
+    hourly = _hourly_spend(log).checkpoint(eager=True)
+    rhythm = hourly.groupBy("hour").agg(F.sum("wins").alias("all_hour")).withColumn("all_share", F.col("all_hour") / F.sum("all_hour").over(Window.partitionBy()))
+    by_hour = hourly.groupBy("adorderid", "hour").agg(F.sum("wins").alias("hour_wins"))
+    days = hourly.groupBy("adorderid", "day").agg(F.sum("spend").alias("day_spend"), F.sum("wins").alias("day_wins"), F.sum("squares").alias("squares"))
+    # One entry for each day of the log at most.
+    orders = days.groupBy("adorderid").agg(
+        F.collect_list(F.struct("day", "day_spend")).alias("days"), F.sum("day_wins").alias("order_wins"),
+        (F.sum("squares") / F.sum("day_spend")).alias("win_price"),
+    )
+    joined = hourly.drop("squares").join(by_hour, ["adorderid", "hour"]).join(days.drop("squares"), ["adorderid", "day"]).join(orders, "adorderid")
+    others = F.array_sort(F.transform(F.filter("days", lambda d: d["day"] != F.col("day")), lambda d: d["day_spend"]))
+    middle = lambda shift: F.get(others, F.floor((F.size(others) - shift) / 2).cast("int"))
+    share = (F.col("hour_wins") - F.col("wins") + RHYTHM_WINS * F.col("all_share")) / (F.col("order_wins") - F.col("day_wins") + RHYTHM_WINS)
+    judged = joined.join(F.broadcast(rhythm), "hour").withColumn("expected", (middle(1) + middle(0)) / 2 * share)
+    spread = F.sqrt(F.col("expected") * F.col("win_price") + F.col("win_price") * F.col("win_price"))
+    return judged.select(
+        "adorderid", "request_hour", "spend", "expected", ((F.col("spend") - F.col("expected")) / spread).alias("deviation")
+    ).where(F.abs("deviation") > threshold)

@@ -51,17 +51,34 @@ def typed_log(lines: DataFrame, longitude_name: str = "longitude", keep: list[st
     return complete_records(lines).select(*carried, *typed_columns(F.col("fields"), longitude_name))
 
 
-def select_fields(df: DataFrame, names: list[str]) -> DataFrame:
+def select_fields(df: DataFrame, names: list[str], keep: list[str] | None = None) -> DataFrame:
     """Pick log fields by name: from a typed log directly, from split lines by position.
 
     Only the named fields of split lines are typed, so a report that needs two
-    fields parses two.
+    fields parses two. ``keep`` names further columns to carry along.
     """
+    carried = [F.col(c) for c in (keep or [])]
     if "fields" not in df.columns:
-        return df.select(*names)
+        return df.select(*carried, *names)
     index = {name: i for i, (name, _) in enumerate(LOG_FIELDS)}
     index["longitude"] = index.get("longitude", 22)
-    return df.select(*[typed_field(F.col("fields"), index[n]).alias(n) for n in names])
+    return df.select(*carried, *[typed_field(F.col("fields"), index[n]).alias(n) for n in names])
+
+
+#: The fields that the regional reports need.
+KPI_FIELDS = (
+    "provincename", "cityname", "requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin",
+    "adorderid", "winprice", "adpayment",
+)
+
+
+def kpi_extract(lines: DataFrame) -> DataFrame:
+    """The regional reports' fields of every complete line, with the day and hour of its file.
+
+    Fields are taken by position, and only these are converted.
+    """
+    split = lines.withColumn("fields", split_fields("value")).where(is_complete(F.size("fields")))
+    return select_fields(split, list(KPI_FIELDS), keep=["file_day", "file_hour"])
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.metrics import metric_aggregates
+from adlens.operators.skew import join_hot
 from adlens.sources.dictionary import latest_entries
 
 UNKNOWN_APP = "不明确"  # "unknown": the name given to apps the dictionary does not know
@@ -32,17 +33,22 @@ def identified_apps(log: DataFrame) -> DataFrame:
 
 
 def fill_app_names(
-    log: DataFrame, dictionary: DataFrame, default: str | None = UNKNOWN_APP, name: str = "app_name"
+    log: DataFrame, dictionary: DataFrame, default: str | None = UNKNOWN_APP, name: str = "app_name",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the log's app name if not empty, else the dictionary name, else ``default``.
 
     ``dictionary`` must hold one row per app id (see :func:`latest_entries`);
     a dictionary name of '' is a hit. The row count of ``log`` is unchanged.
+
+    With ``spread_by``, a column that differs between records, the records of one
+    app are dealt over several tasks. Single records need this where a few apps
+    hold most of them; counts per app don't.
     """
-    d = dictionary.select(F.col("appid").alias("_d_appid"), F.col("appname").alias("_d_appname"))
-    joined = log.join(d, log["appid"] == d["_d_appid"], "left")
+    d = dictionary.select("appid", F.col("appname").alias("_d_appname"))
+    joined = join_hot(log, d, ["appid"], spread_by, "left") if spread_by else log.join(d, "appid", "left")
     resolved = F.coalesce(F.nullif(F.col("appname"), F.lit("")), F.col("_d_appname"), F.lit(default))
-    return joined.withColumn(name, resolved).drop("_d_appid", "_d_appname")
+    return joined.select(*log.columns, resolved.alias(name))
 
 
 def override_app_names(log: DataFrame, dictionary: DataFrame, name: str = "newname") -> DataFrame:

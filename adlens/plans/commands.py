@@ -19,7 +19,7 @@ from adlens.plans import jobs
 from adlens.sinks import jdbc
 from adlens.sinks.keyvalue import client_factory
 from adlens.sources.dictionary import parse_dictionary, read_dictionary_lines, read_dictionary_text
-from adlens.sources.logs import read_line_table, read_text_lines, read_typed_log
+from adlens.sources.logs import read_line_table, read_log_folders, read_text_lines, read_typed_log
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,12 @@ def ingest_job(spark, lines_path, output, longitude_name="longitude", quarantine
     return jobs.ingest_lines(read_lines(spark, lines_path, text), output, longitude_name, quarantine=quarantine)
 
 
+def kpi_extract_job(spark, files_path, output):
+    """Extract the regional reports' fields from log files in ``dt=…/hour=…`` folders, plain or compressed."""
+    ingest.kpi_extract(read_log_folders(spark, files_path)).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def geo_counts_json_job(spark, typed_path, output):
     """Counts per province and city as JSON under province and city folders, replacing ``output``."""
     return jobs.export_geo_counts_json(read_typed_log(spark, typed_path), output)
@@ -140,6 +146,7 @@ def main(argv: list[str] | None = None) -> None:
     p = args.paths
     runners = {
         "ingest": lambda: ingest_job(spark, p[0], p[1], args.longitude_name, args.quarantine, args.text),
+        "kpi-extract": lambda: kpi_extract_job(spark, p[0], p[1]),
         "geo-json": lambda: geo_counts_json_job(spark, p[0], p[1]),
         "geo-jdbc": lambda: geo_counts_jdbc_job(spark, p[0], *jdbc_target(spark, p)),
         "geo-text": lambda: geo_counts_text_job(spark, p[0], p[1], args.text),

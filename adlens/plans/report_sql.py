@@ -275,7 +275,8 @@ def _audit_rows() -> str:
         elif kind == "double":
             t = f"regexp_replace(f[{i + 1}], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
             valid = (f"regexp_full_match({t}, "
-                     "'[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)')")
+                     "'[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
+                     "|0[xX]([0-9a-fA-F]+[.]?|[0-9a-fA-F]*[.][0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?)')")
         else:
             continue
         parts.append(
@@ -489,3 +490,35 @@ starts AS (
 SELECT appid, appname, batch AS from_batch,
   (SELECT min(l.batch) FROM starts l WHERE l.appid = s.appid AND l.batch > s.batch) AS to_batch
 FROM starts s"""
+
+# --- extracts, audiences and campaign totals ------------------------------------
+
+LOG_FILES_KPI_EXTRACT_SQL = f"""
+WITH {_PARSED_LINES}
+SELECT regexp_extract(source_file, 'dt=([0-9-]+)', 1)::DATE AS file_day,
+  regexp_extract(source_file, 'hour=([0-9]+)', 1)::INTEGER AS file_hour, provincename, cityname,
+  requestmode, processnode, iseffective, isbilling, isbid, iswin, adorderid, winprice, adpayment
+FROM parsed"""
+
+_AUDIENCE_COLUMNS = ("appid", "channelid", "client", "networkmannername", "ispname", "provincename", "cityname")
+DEVICE_AUDIENCE_PROFILE_SQL = f"""
+WITH log AS (SELECT *, {_DEVICE_ID} AS device_id, {_TAG} AS slot, row_number() OVER () AS n FROM adlog_typed),
+tags AS (
+  SELECT n, device_id, 'slot' AS tag_type, slot AS tag FROM log
+  {" ".join(f"UNION ALL SELECT n, device_id, '{c}', CAST({c} AS VARCHAR) FROM log" for c in _AUDIENCE_COLUMNS)}
+  UNION ALL SELECT DISTINCT n, device_id, 'keyword', unnest(string_split(keywords, '|')) FROM log
+)
+SELECT device_id, tag_type, tag, count(*) AS cnt FROM tags
+WHERE device_id IS NOT NULL AND tag <> '' GROUP BY ALL"""
+
+CAMPAIGN_TOTALS_SQL = f"""
+WITH log AS (
+  SELECT advertisersid, adorderid, adcreativeid, {_DEVICE_ID} AS device_id,
+    coalesce(requestmode = 2 AND iseffective = 1, false) AS shown, coalesce(requestmode = 3 AND iseffective = 1, false) AS clicked,
+    CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1 THEN coalesce(winprice, 0) / 1000 ELSE 0 END AS spent
+  FROM adlog_typed
+)
+SELECT ['creative', 'order', '', 'advertiser', '', '', '', 'total'][grouping(advertisersid, adorderid, adcreativeid)::INT + 1] AS level,
+  advertisersid, adorderid, adcreativeid, count(*) FILTER (shown) AS impressions, count(*) FILTER (clicked) AS clicks,
+  sum(spent)::DOUBLE AS spend, count(DISTINCT device_id) FILTER (shown) AS reach
+FROM log GROUP BY ROLLUP (advertisersid, adorderid, adcreativeid)"""

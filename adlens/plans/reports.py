@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import approx, campaigns, devices, dictionary, geo, ingest, kpis, media
+from adlens.operators import approx, audiences, bidding, campaigns, devices, dictionary, geo, ingest, journeys, kpis, media
 from adlens.plans import jobs, tables
 from adlens.session import work_dir
 from adlens.sinks import jdbc
@@ -320,7 +320,7 @@ def enrich_log_with_app_names(spark: SparkSession, tables_dir: str) -> DataFrame
     """Write the typed log once with a resolved ``app_name`` on every record."""
     out = work_dir(spark, "enriched-log")
     current = latest_entries(tables.dictionary_entries(spark, tables_dir))
-    enriched = media.fill_app_names(tables.typed(spark, tables_dir), current, default=media.UNKNOWN_APP)
+    enriched = media.fill_app_names(tables.typed(spark, tables_dir), current, default=media.UNKNOWN_APP, spread_by="sessionid")
     jobs.files.write_parquet(enriched, out)
     return spark.read.parquet(out)
 
@@ -490,5 +490,36 @@ def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.click_attribution(ingest.typed_log(tables.lines(spark, tables_dir), keep=["line_id"]))
 
 
+def campaign_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.campaign_totals(tables.typed(spark, tables_dir))
+
+
+def spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.spend_anomalies(tables.typed(spark, tables_dir))
+
+
+def placement_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.placement_contribution(tables.typed(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- audiences and bids
+
+def device_audience_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audiences.audience_profile(tables.typed(spark, tables_dir))
+
+
+def order_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audiences.audience_overlap(tables.typed(spark, tables_dir))
+
+
+def lookalike_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices like those that clicked the ads of the advertiser with most clicking devices."""
+    return audiences.lookalikes(tables.typed(spark, tables_dir))
+
+
+def bid_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bidding.win_chances(tables.typed(spark, tables_dir))
+
+
 def app_dictionary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dictionary.name_history(tables.dictionary_entries(spark, tables_dir), tables.update_entries(spark, tables_dir))

@@ -21,6 +21,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_log_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Log text files as delivered, plain or compressed, in folders ``dt=YYYY-MM-DD/hour=HH``.
+
+    Returns ``value, file_day, file_hour``. Day and hour are partition columns, so a
+    filter on them reads only the folders it needs. A line feed or carriage
+    return ends a line.
+    """
+    files = spark.read.schema("value string, dt date, hour int").text(path)
+    return files.select("value", F.col("dt").alias("file_day"), F.col("hour").alias("file_hour"))
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored line table: ``line_id, source_file, received_at, value``."""
     return spark.read.parquet(path).select(*LINES_SCHEMA.fieldNames())

@@ -125,9 +125,10 @@ def start_media_requests(lines: DataFrame, dictionary: DataFrame, output: str, c
     """Running cascade request funnel per resolved app name.
 
     ``dictionary`` is a static table with one row per app id; every micro-batch
-    joins its records to it, broadcast when its size is checked to allow.
+    joins its records to it. Spark broadcasts it if its size allows; else an
+    app's records are dealt over several tasks, as streams don't split a hot key.
     """
-    named = fill_app_names(identified_apps(ingest.typed_log(lines)), dictionary, default=UNKNOWN_APP)
+    named = fill_app_names(identified_apps(ingest.typed_log(lines)), dictionary, default=UNKNOWN_APP, spread_by="sessionid")
     agg = named.groupBy("app_name").agg(
         *metric_aggregates("cascade", ["raw_requests", "valid_requests", "ad_requests"])
     )

@@ -6,7 +6,9 @@ import contextlib
 import io
 import re
 
-from adlens.operators import ingest, media
+from pyspark.sql import functions as F
+
+from adlens.operators import geo, ingest, media
 from adlens.plans import jobs, reports, tables
 from adlens.sources.dictionary import latest_entries
 from tests.conftest import data_dir
@@ -57,3 +59,29 @@ def test_device_reports_read_the_log_once(spark):
     for report in (reports.heavy_devices_top100, reports.device_identity_graph, reports.device_identity_tags):
         # What is left to run starts from the stored table of devices.
         assert "Scan parquet" not in plan(report(spark, d)), report.__name__
+
+
+def test_records_of_a_hot_app_are_dealt_over_several_tasks(spark):
+    """Made-up log: half of all records are of one app, and the dictionary is too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        i = F.col("id")
+        log = spark.range(40_000).select(
+            F.concat(F.lit("A"), F.when(i % 2 == 0, 0).otherwise(i)).alias("appid"), F.lit("").alias("appname"), F.concat(F.lit("s"), i).alias("sessionid"))
+        names = spark.range(30_000).select(F.concat(F.lit("A"), "id").alias("appid"), F.concat(F.lit("n"), "id").alias("appname"))
+        joined = media.fill_app_names(log, names, spread_by="sessionid")
+        assert joined.columns == [*log.columns, "app_name"] and joined.count() == 40_000
+        assert joined.where("app_name <> CASE WHEN substring(appid, 2) < 30000 THEN concat('n', substring(appid, 2)) ELSE '不明确' END").count() == 0
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        tasks = joined.where("appid = 'A0'").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 1 and max(r["count"] for r in tasks) < 15_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_city_counts_and_previews_keep_their_order(spark):
+    counts = spark.createDataFrame(
+        [("b", "x", 2), ("a", "y", 2), ("a", "x", 2), (None, "z", 5), ("c", "c", 1)], "provincename string, cityname string, cnt long")
+    assert [tuple(r)[:2] for r in geo.by_traffic(counts).collect()] == [(None, "z"), ("a", "x"), ("a", "y"), ("b", "x"), ("c", "c")]
+    assert [r.cityname for r in jobs.preview(counts, [F.desc("cnt"), "provincename", "cityname"], 3).collect()] == ["z", "x", "y"]

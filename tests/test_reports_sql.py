@@ -69,6 +69,8 @@ CASES = {
     "device_tag_changes": sql.DEVICE_TAG_CHANGES_SQL,
     "click_attribution": sql.CLICK_ATTRIBUTION_SQL,
     "app_dictionary_history": sql.APP_DICTIONARY_HISTORY_SQL,
+    "device_audience_profile": sql.DEVICE_AUDIENCE_PROFILE_SQL,
+    "campaign_totals": sql.CAMPAIGN_TOTALS_SQL,
 }
 
 
