@@ -522,3 +522,21 @@ SELECT ['creative', 'order', '', 'advertiser', '', '', '', 'total'][grouping(adv
   advertisersid, adorderid, adcreativeid, count(*) FILTER (shown) AS impressions, count(*) FILTER (clicked) AS clicks,
   sum(spent)::DOUBLE AS spend, count(DISTINCT device_id) FILTER (shown) AS reach
 FROM log GROUP BY ROLLUP (advertisersid, adorderid, adcreativeid)"""
+
+_RECEIVED = "(SELECT line_id, received_at FROM adlog_lines)"
+STREAM_CLICK_ATTRIBUTION_SQL = f"""
+WITH {_PARSED_LINES},
+events AS (
+  SELECT p.line_id, sessionid, requestmode, received_at, {_REQUEST_TIME} AS time
+  FROM parsed p JOIN {_RECEIVED} r ON r.line_id = p.line_id WHERE iseffective = 1
+),
+pairs AS (
+  SELECT c.line_id, c.sessionid, c.time, i.line_id AS shown_id, i.time AS shown_time,
+    row_number() OVER (PARTITION BY c.line_id ORDER BY i.time DESC NULLS LAST, i.line_id) AS place
+  FROM (FROM events WHERE requestmode = 3) c
+  LEFT JOIN (FROM events WHERE requestmode = 2) i ON i.sessionid = c.sessionid AND c.sessionid <> '' AND i.time <= c.time
+    AND i.received_at BETWEEN c.received_at - INTERVAL 24 HOUR AND c.received_at + INTERVAL 24 HOUR
+)
+SELECT line_id AS click_line_id, sessionid, time AS click_time, shown_id AS impression_line_id,
+  shown_time AS impression_time, date_diff('second', shown_time, time) AS seconds_to_click
+FROM pairs WHERE place = 1"""

@@ -18,7 +18,7 @@ TOKENS = [
     ("1e3", 0, 1000.0), ("2147483648", 0, 2147483648.0), ("-2147483648", -2147483648, -2147483648.0),
     ("NaN", 0, math.nan), ("Infinity", 0, math.inf), ("-Infinity", 0, -math.inf),
     ("nan", 0, 0.0), ("inf", 0, 0.0), ("infinity", 0, 0.0), ("７", 7, 0.0), (".5", 0, 0.5), ("5.", 0, 5.0),
-    ("\t8\n", 0, 8.0), ("1e", 0, 0.0), ("--1", 0, 0.0),
+    ("\t8\n", 0, 8.0), ("1e", 0, 0.0), ("--1", 0, 0.0), ("0x1p3", 0, 8.0), ("0x1.8p1f", 0, 3.0), ("0x1", 0, 0.0),
 ]
 
 
@@ -35,6 +35,7 @@ def test_token_coercion(spark):
         else:
             assert r["d"] == as_double, token
         assert r["iv"] == (as_int != 0), token
+        assert r["dv"] == (as_double != 0), token
 
 
 @pytest.mark.parametrize("n_fields, kept", [(1, False), (84, False), (85, True), (86, True)])

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from adlens.operators import devices, ingest, kpis, media
 from adlens.sources.dictionary import latest_entries, parse_dictionary
+from adlens.plans import report_sql
+from adlens.streaming import attribution
 from adlens.streaming import dictionary as stream_dict
 from adlens.streaming import jobs
 from adlens.streaming.sinks import read_changelog
 from adlens.streaming.sources import read_line_stream, read_update_stream
-from tests.conftest import assert_same_rows, data_dir, rows
+from tests.conftest import assert_same_rows, data_dir, duck, rows
 
 ARRIVALS = 3
 
@@ -53,6 +55,38 @@ def test_running_region_kpis(spark, scratch, replay):
                      rows(kpis.kpis(ingest.typed_log(lines))))
 
 
+@pytest.mark.parametrize("replay", [False, True])
+def test_clicks_meet_their_impressions_across_arrivals(spark, scratch, replay):
+    _, out = _run(spark, scratch, attribution.start_click_attribution, replay)
+    got = attribution.read_click_attribution(spark, out)
+    expected = duck(data_dir("sf0.001")).sql(report_sql.STREAM_CLICK_ATTRIBUTION_SQL)
+    assert got.columns == expected.columns
+    assert got.where("impression_line_id IS NOT NULL").count() > 0
+    assert_same_rows(rows(got), expected.fetchall())
+
+
+def test_lines_that_can_no_longer_match_are_forgotten(spark, scratch):
+    """Made-up lines: a click within a day of its impression, one after it, and days later one more arrival."""
+    def line(number, mode, at, arrived):
+        fields = [""] * 85
+        fields[0], fields[8], fields[11], fields[30] = "s", str(mode), f"2026-12-01 10:00:{at:02d}", "1"
+        return number, "f", arrived, ",".join(fields)
+
+    batches = [
+        [line(1, 2, 1, "2026-12-01 10:00:00"), line(2, 2, 1, "2026-12-01 10:00:00")], [line(3, 3, 5, "2026-12-02 09:00:00")],
+        [line(4, 3, 6, "2026-12-03 12:00:00")],
+        *([line(n, 2, 7, f"2026-12-09 12:00:0{n}"), line(n + 1, 3, 8, f"2026-12-09 12:00:0{n}")] for n in (5, 7)),
+    ]
+    for batch in batches:
+        spark.createDataFrame(batch, "line_id long, source_file string, at string, value string").selectExpr(
+            "line_id", "source_file", "CAST(at AS timestamp) AS received_at", "value").coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        query = attribution.start_click_attribution(read_line_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/checkpoint")
+        jobs.run(query)
+    found = {r.click_line_id: (r.impression_line_id, r.seconds_to_click) for r in attribution.read_click_attribution(spark, f"{scratch}/out").collect()}
+    assert found == {3: (1, 4), 4: (None, None), 6: (5, 1), 8: (5, 1)}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4  # the lines of the last day
+
+
 def test_running_hourly_kpis_accept_late_lines(spark, scratch):
     lines, out = _run(spark, scratch, jobs.start_hourly_region_kpis)
     got = read_changelog(spark, out, ["provincename", "cityname", "request_hour"])
