@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.skew import join_hot
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PREFIX_CHARS = 256
 #: Most rows that a level can broadcast (8 bytes each).
@@ -60,7 +62,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.col(id_col), F.sha2(normalised(F.col(text_col)), 256).alias("text_sha256"))
     groups = repeated_texts(docs, id_col, text_col).withColumnRenamed("content", "text_sha256")
     keep = F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id"))
-    return rows.join(groups, "text_sha256", "left").select(
+    return join_hot(rows, groups, ["text_sha256"], id_col, "left").select(
         F.col(id_col),
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.exact import normalised
+from adlens.operators.skew import join_hot
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = " \t\n\x0b\x0c\r"
@@ -45,18 +46,17 @@ def drop_frequent_lines(
 
     A NULL or empty text is one empty line, which has no key long enough to be
     dropped. Every row counts as a document, so repeated rows count each time.
-    A document that loses all its lines keeps an empty text.
+    A document that loses all its lines keeps an empty text. Columns of ``docs``
+    named ``n_lines`` or ``n_dropped`` are replaced.
     """
     text, row = F.coalesce(F.col(text_col), F.lit("")), F.xxhash64(F.col(id_col), F.col(text_col))
     frequent = frequent_lines(docs, text_col, min_docs, min_chars).select("h1", "h2")
-    positions = (
+    keyed = (
         docs.select(row.alias("_row"), F.col(id_col).alias("_id"), F.posexplode(line_keys(F.col(text_col))).alias("pos", "key"))
         .where(F.length("key") >= min_chars)
         .select("_row", "_id", "pos", *_hashes(F.col("key")))
-        .join(frequent, ["h1", "h2"])
-        .groupBy("_row", "_id")
-        .agg(F.collect_set("pos").alias("_dropped"))
     )
+    positions = join_hot(keyed, frequent, ["h1", "h2"], "_row").groupBy("_row", "_id").agg(F.collect_set("pos").alias("_dropped"))
     lined = docs.withColumns({"_lines": F.split(text, "\n"), "_key": row}).drop(text_col)
     joined = lined.join(positions, (F.col("_key") == F.col("_row")) & F.col(id_col).eqNullSafe(F.col("_id")), "left")
     last = F.size("_lines") - 1
@@ -66,7 +66,7 @@ def drop_frequent_lines(
     )
     out = {text_col: F.array_join(kept, "\n")}
     return joined.select(
-        *[out[c].alias(c) if c in out else F.col(c) for c in docs.columns],
+        *[out[c].alias(c) if c in out else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
         F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -63,8 +63,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     Shard sizes differ by one row at most. The result depends on the rows and the
     seed, not on how they were partitioned. Columns may hold NULLs; rows that are
     equal in every column are interchangeable. An empty table gives an empty table.
+    Columns of ``rows`` named ``shard`` or ``slot`` are replaced.
     """
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.drop("shard", "slot")
     draw = {f"_draw{i}": F.xxhash64(F.lit(f"{seed}:{i}"), *[F.col(f"`{c}`") for c in rows.columns]) for i in range(3)}
     blocks = rows.withColumns(draw).withColumn("_block", F.pmod("_draw0", F.lit(BLOCKS)))
     sizes = {r["_block"]: r["n"] for r in blocks.groupBy("_block").agg(F.count("*").alias("n")).collect()}

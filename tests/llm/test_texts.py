@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adlens.llm import quality, toxicity
 from adlens.llm.bpe import PATTERN, Codec, decode_ids, encode_texts, load_ranks
 from adlens.llm.decontaminate import drop_leaks, find_leaks
-from adlens.llm.html import article_tree, extract_main_text, main_text
+from adlens.llm.html import FEATURES, article_tree, extract_main_text, main_text
 from adlens.llm.labels import held_out
 from adlens.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
 
@@ -96,6 +96,34 @@ def test_only_the_article_is_extracted(spark):
     assert got[1] == got[2] == got[5] == "" and got[3].startswith("A&B")
 
 
+LONG = "This paragraph of the article is long enough to stand on its own among the blocks of a page."
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f'<div class="layout has-sidebar"><article><p>{LONG}</article></div>', LONG),
+    (f'<form action="/"><nav>Menu</nav><article><p>{LONG}</article></form>', LONG),
+    (f"<html><head><title>t</title><meta charset=utf-8><body><article><p>{LONG}</article>", LONG),
+    (f'<div id="hidden-nav-open"><nav>Menu</nav><main><p>{LONG}</main></div>', LONG),
+    (f'<div id="hidden-nav-open"><nav><a href=/>Home</a></nav><h1>Five words make a heading</h1><p>{LONG}</div>', f"Five words make a heading\n\n{LONG}"),
+    ('<article><p class="share-price">Up by 3<p class="share">Share it</article>', "Up by 3"),
+    ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>.</article>", "So x=2."),
+    ('<article><p>Seen <span style="display:none">not <span>at</span> all</span>again</article>', "Seen again"),
+    (f'<article><p>{LONG}</article><aside class="related"><article><p>Another one</article></aside>', LONG),
+    (f'<div><p>{LONG}</div><article class="comment"><p>{LONG} I think.</article>', LONG),
+])
+def test_elements_around_the_article_never_exclude_it(page, expected):
+    assert main_text(page, article_tree()) == expected
+
+
+def test_neighbours_decide_on_short_blocks_outside_an_article():
+    def used(tree):
+        return {tree[0]} | used(tree[2]) | used(tree[3]) if isinstance(tree, tuple) else set()
+
+    assert used(article_tree()) & {FEATURES.index(f) for f in ("words_before", "links_before", "words_after", "links_after")}
+    page = f"<div>Site name<ul><li><a>One</a><li><a>Two</a></ul><h2>A heading of six words here</h2><p>{LONG}<p>Short.<p>{LONG}<p>All rights reserved</div>"
+    assert main_text(page, article_tree()) == f"A heading of six words here\n\n{LONG}\n\nShort.\n\n{LONG}"
+
+
 #: A question made up for the test.
 ITEM = "If Tom has 3 apples and buys 4 more apples from Mary how many apples does Tom have after 5 days?"
 
