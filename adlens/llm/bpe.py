@@ -31,6 +31,8 @@ NO_RANK = np.int32(2**31 - 1)
 TABLE_BITS = 19
 #: Pieces remembered per task; the memory is emptied when it is full.
 REMEMBERED = 200_000
+#: Bytes from which a piece is merged by itself, and places of which the least rank is kept.
+LONG, SECTION = 2048, 512
 #: Cells of one matrix of pieces, and bytes of text encoded at once.
 MATRIX_CELLS = BATCH_BYTES = 1 << 20
 
@@ -134,6 +136,38 @@ class Codec:
                 ranks[ok, column] = self.pairs.lookup(ids[ok, column], ids[ok, column + 1])
         return tuple(np.concatenate(part) for part in zip(*done))
 
+    def merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """Merge one very long row to its end.
+
+        The least rank of each section is kept, so a round looks at one section and
+        the time grows with the row's length, not with its square.
+        """
+        ranks = np.full((len(ids) // SECTION + 1, SECTION), NO_RANK)
+        flat = ranks.ravel()
+        flat[: len(ids) - 1] = self.pairs.lookup(ids[:-1], ids[1:])
+        least, tokens = ranks.min(axis=1), [*ids.tolist(), -1]
+        after, before = list(range(1, len(ids) + 2)), list(range(-1, len(ids)))
+        known: dict[tuple[int, int], int] = {}
+
+        def rank(at: int) -> int:
+            pair = tokens[at], tokens[after[at]]
+            if pair not in known:
+                known[pair] = int(self.pairs.lookup(*(np.array([t]) for t in pair))[0])
+            return known[pair]
+
+        while (best := int(least[section := int(least.argmin())])) != NO_RANK:
+            at = section * SECTION + int(ranks[section].argmin())
+            gone = after[at]
+            tokens[at], tokens[gone] = best, -1
+            after[at] = after[gone]
+            before[after[at]] = at
+            flat[gone], flat[at] = NO_RANK, rank(at)
+            if before[at] >= 0:
+                flat[before[at]] = rank(before[at])
+            for touched in {section, gone // SECTION, max(before[at], 0) // SECTION}:
+                least[touched] = ranks[touched].min()
+        return np.array([t for t in tokens if t >= 0], np.int32)
+
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces that have not been seen, in matrices of similar length."""
         raw = [p.encode() for p in pieces]
@@ -142,6 +176,13 @@ class Codec:
         sizes, start = sizes[order], 0
         found_ids, found_sizes = [self.ids], [self.sizes]
         while start < len(order):
+            if sizes[start] > LONG:
+                merged = self.merge_long(self.single[np.frombuffer(raw[order[start]], np.uint8)])
+                self.known[pieces[order[start]]] = len(self.known)
+                found_ids.append(merged)
+                found_sizes.append(np.array([len(merged)]))
+                start += 1
+                continue
             widest = max(sizes[start] + sizes[start] // 4, 4)
             end = min(int(np.searchsorted(sizes, widest, side="right")), start + max(1, MATRIX_CELLS // int(widest)))
             group, inside = order[start:end].tolist(), np.arange(sizes[end - 1]) < sizes[start:end, None]

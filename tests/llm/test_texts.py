@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -40,6 +41,21 @@ def test_tokens_equal_those_of_another_encoder(reference):
     assert codec.decode(ids)[0].tobytes() == "".join(texts).encode()
 
 
+def test_very_long_words_take_time_in_proportion(reference):
+    ranks, other = reference
+    rng, codec = random.Random(2), Codec(ranks)
+    word = lambda n: "".join(rng.choice("etaoinshrdlu") for _ in range(n))
+    texts = [word(n) for n in (2047, 2048, 2049, 9000)] + ["a" * 5000, "é" * 3000]
+    ids, counts = codec.encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [*map(other.encode_ordinary, texts)]
+    seconds = []
+    for n in (40_000, 160_000):
+        start = time.process_time()
+        codec.encode([word(n)])
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 8 * seconds[0]
+
+
 def test_encoding_a_table_round_trips(spark):
     rows = [(1, None, 5), (2, "", 6), (3, "Tokens, tokens.", None), (None, "x" * 50_000, 7)]
     ranks = load_ranks(spark, RANKS)
