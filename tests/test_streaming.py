@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adlens.functions.timeparse import request_time
 from adlens.operators import devices, ingest, kpis, media
 from adlens.sources.dictionary import latest_entries, parse_dictionary
 from adlens.plans import report_sql
@@ -136,6 +137,12 @@ def test_watermarked_hours_are_final_and_subset_of_all(spark, scratch):
     full = kpis.hourly_kpis(ingest.typed_log(lines)).where(F.col("request_hour").isNotNull())
     joined = final.alias("f").join(full.alias("a"), keys)
     assert joined.where(F.col("f.raw_requests") > F.col("a.raw_requests")).count() == 0
+    # No line is late for an hour whose lines all came with the first arrival: its values are exact.
+    arrived = ingest.typed_log(_arrivals(spark)[1], keep=["_arrival"]).withColumn("request_hour", F.date_trunc("hour", request_time()))
+    early = arrived.where("request_hour IS NOT NULL").groupBy("request_hour").agg(F.max("_arrival").alias("last")).where("last = 1").drop("last")
+    exact = final.join(early, "request_hour").select(final.columns)
+    assert exact.count() > 0
+    assert_same_rows(rows(exact), rows(full.join(early, "request_hour").select(final.columns)))
 
 
 def test_dictionary_upserts_ignore_redelivered_batches(spark, scratch):
