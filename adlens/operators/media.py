@@ -10,8 +10,9 @@ Three name policies exist, all left outer equi-joins on ``appid``:
   name and keeps the log name on a miss.
 
 Spark broadcasts the dictionary when its measured size allows; otherwise it
-joins by shuffle, and adaptive execution splits hot app ids (one app may hold
-a large share of the log).
+joins by shuffle. Spark doesn't split a hot app id there, because the dictionary
+is itself grouped by id, so single records are dealt over several tasks
+(``spread_by``) and reports join counts instead of records.
 """
 
 from __future__ import annotations
