@@ -1,13 +1,17 @@
-"""What ad-slot types contribute to clicks over whole device journeys."""
+"""Device journeys: what ad-slot types contribute to clicks, and the paths that many devices take."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.timeparse import request_time
 from adlens.operators.devices import identified_devices, with_device_id
+from adlens.session import checkpoint_dir
 
 #: Ends of a step besides slot types.
 START, CLICK, NONE = "start", "click", "none"
@@ -74,3 +78,35 @@ def placement_contribution(log: DataFrame) -> DataFrame:
     total = sum(e or 0.0 for e in effects.values())
     rows = [(int(name), effect, None if effect is None else effect / total) for name, effect in effects.items()]
     return log.sparkSession.createDataFrame(rows, "adspacetype int, removal_effect double, contribution double")
+
+
+def device_moments(log: DataFrame) -> DataFrame:
+    """``device_id, moments``: a device's impressions and clicks in order of time, those of one second together."""
+    events = identified_devices(with_device_id(log.where("iseffective = 1 AND requestmode IN (2, 3) AND adspacetype IS NOT NULL")))
+    kind = F.when(F.col("requestmode") == 2, "impression:").otherwise("click:")
+    steps = events.select("device_id", request_time().alias("time"), F.concat(kind, F.col("adspacetype").cast("string")).alias("step"))
+    moments = steps.where("time IS NOT NULL").groupBy("device_id", "time").agg(F.collect_set("step").alias("steps"))
+    ordered = F.sort_array(F.collect_list(F.struct("time", "steps")))
+    return moments.groupBy("device_id").agg(F.transform(ordered, lambda m: m["steps"]).alias("moments"))
+
+
+def frequent_paths(log: DataFrame, min_devices: int = 5, min_share: float = 0.005) -> DataFrame:
+    """``path, devices, share``: sequences of two or more steps that many devices go through, other steps in between.
+
+    Steps follow each other at strictly increasing times. ``share`` is taken of all
+    devices with a step. Repeated records change nothing. A journey has at most one
+    moment a second. If as many devices as ``min_share`` asks for repeat the same
+    long journey, every part of it is a path, so raise the share for such a log.
+    """
+    checkpoint_dir(log.sparkSession)
+    journeys = device_moments(log).checkpoint(eager=True)
+    longer = journeys.where(F.size("moments") > 1).select("moments")
+    total, candidates = journeys.count(), longer.count()
+    needed = max(min_devices, math.ceil(min_share * total))
+    # Half a device less than needed, so that rounding doesn't ask for one more.
+    support = min(1.0, (needed - 0.5) / max(candidates, 1))
+    miner = PrefixSpan(minSupport=support, maxPatternLength=2**31 - 1, sequenceCol="moments")
+    found = miner.findFrequentSequentialPatterns(longer).where(F.size("sequence") > 1).where(F.col("freq") >= needed)
+    return found.where(F.forall("sequence", lambda steps: F.size(steps) == 1)).select(
+        F.array_join(F.flatten("sequence"), ">").alias("path"), F.col("freq").alias("devices"), (F.col("freq") / F.lit(max(total, 1))).alias("share")
+    )

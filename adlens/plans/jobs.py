@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.metrics import metric_aggregates
 from adlens.operators import dictionary as dict_ops
-from adlens.operators import geo, ingest, media
+from adlens.operators import billing, erasure, geo, ingest, media
 from adlens.operators.devices import device_tag_lines, device_tags
 from adlens.operators.kpis import kpis
 from adlens.session import checkpoint_dir
@@ -201,3 +201,28 @@ def publish_dictionary(store: DataFrame, client_factory) -> DataFrame:
     pairs = store.select("appid", "appname")
     write_key_values(pairs, "appid", "appname", client_factory)
     return pairs
+
+
+# ---------------------------------------------------------------- billing and erasure
+
+def bill_advertisers(lines: DataFrame, folder: str) -> DataFrame:
+    """Write one invoice per advertiser to ``folder/invoices``, and wins without a finite price to ``folder/review``."""
+    spark, won = lines.sparkSession, materialize(billing.won_ads(lines))
+    invoices = billing.invoices(won).repartition("advertisersid").sortWithinPartitions("advertisersid", "adorderid")
+    invoices.write.partitionBy("advertisersid").json(f"{folder}/invoices")
+    files.write_parquet(won.where(~billing.has_price()), f"{folder}/review")
+    stored = spark.read.schema(f"{billing.INVOICE}, advertisersid int").json(f"{folder}/invoices")
+    return stored.select("advertisersid", *(c for c in stored.columns if c != "advertisersid"))
+
+
+def erase_devices(log: DataFrame, requests: DataFrame, output: str) -> DataFrame:
+    """Write the log without the people who asked for it to ``output``, and return what was erased per identity group.
+
+    The written log is searched once more. A covered record that is left in it is an error.
+    """
+    found = erasure.find_covered(log, requests)
+    files.write_parquet(erasure.without_covered(log, found.hits), output)
+    left = erasure.covered(log.sparkSession.read.schema(log.schema).parquet(output), found.marks)
+    if not left.isEmpty():
+        raise RuntimeError(f"covered records are left in {output}")
+    return erasure.erasure_report(found)

@@ -540,3 +540,26 @@ pairs AS (
 SELECT line_id AS click_line_id, sessionid, time AS click_time, shown_id AS impression_line_id,
   shown_time AS impression_time, date_diff('second', shown_time, time) AS seconds_to_click
 FROM pairs WHERE place = 1"""
+
+ADVERTISER_INVOICES_SQL = f"""
+WITH copies AS (SELECT string_split(value, ',') AS f, count(*) AS n FROM adlog_lines GROUP BY value),
+won AS (
+  SELECT {_int_tok(1)} AS advertisersid, {_int_tok(2)} AS adorderid, {_dbl_tok(45)} AS price, n
+  FROM copies WHERE len(f) >= 85 AND {_int_tok(30)} = 1 AND {_int_tok(31)} = 1 AND {_int_tok(42)} = 1
+),
+priced AS (SELECT *, isfinite(price) AS known, CASE WHEN isfinite(price) THEN price / 1000 ELSE 0 END AS cny FROM won)
+SELECT advertisersid, adorderid, count(*) AS wins, sum(cny) AS amount_cny, sum(n - 1)::BIGINT AS resent_lines,
+  sum((n - 1) * cny) AS resent_amount_cny, count(*) FILTER (NOT known) AS unpriced_wins
+FROM priced GROUP BY ALL"""
+
+NIGHTLY_REPORT_REFRESH_SQL = f"""
+WITH {_PARSED_LINES},
+dated AS (
+  SELECT p.*, CAST({_REQUEST_TIME} AS DATE) AS request_day, CAST(received_at AS DATE) AS run_day
+  FROM parsed p JOIN {_RECEIVED} r ON r.line_id = p.line_id
+),
+runs AS (SELECT DISTINCT run_day, request_day, provincename, cityname FROM dated)
+SELECT runs.run_day, runs.request_day, runs.provincename, runs.cityname, {_STANDARD}
+FROM runs JOIN dated d ON d.run_day <= runs.run_day AND d.request_day IS NOT DISTINCT FROM runs.request_day
+  AND d.provincename = runs.provincename AND d.cityname = runs.cityname
+GROUP BY ALL"""

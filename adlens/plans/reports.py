@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import approx, audiences, bidding, campaigns, devices, dictionary, geo, ingest, journeys, kpis, media
-from adlens.plans import jobs, tables
+from adlens.operators import approx, audiences, bidding, campaigns, devices, dictionary, forecast, geo, ingest, journeys, kpis, media
+from adlens.plans import jobs, nightly, tables
 from adlens.session import work_dir
 from adlens.sinks import jdbc
 from adlens.sources.dictionary import latest_entries, parse_dictionary
@@ -523,3 +523,31 @@ def bid_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def app_dictionary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dictionary.name_history(tables.dictionary_entries(spark, tables_dir), tables.update_entries(spark, tables_dir))
+
+
+def session_path_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.frequent_paths(tables.typed(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- operations
+
+def nightly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run for each date on which lines arrived, and what each run corrected."""
+    lines, folder = tables.lines(spark, tables_dir), work_dir(spark, "nightly")
+    for day in nightly.arrival_days(lines):
+        nightly.run_night(lines, day, folder)
+    return nightly.read_changes(spark, folder)
+
+
+def advertiser_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.bill_advertisers(tables.lines(spark, tables_dir), work_dir(spark, "billing"))
+
+
+def device_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase every device whose IMEI ends in 77, a stand-in for the people who asked for it."""
+    log = tables.typed(spark, tables_dir)
+    return jobs.erase_devices(log, log.where("imei LIKE '%77'").select("imei"), work_dir(spark, "erased-log"))
+
+
+def inventory_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.request_forecast(tables.typed(spark, tables_dir))

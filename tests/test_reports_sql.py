@@ -71,6 +71,8 @@ CASES = {
     "app_dictionary_history": sql.APP_DICTIONARY_HISTORY_SQL,
     "device_audience_profile": sql.DEVICE_AUDIENCE_PROFILE_SQL,
     "campaign_totals": sql.CAMPAIGN_TOTALS_SQL,
+    "advertiser_invoices": sql.ADVERTISER_INVOICES_SQL,
+    "nightly_report_refresh": sql.NIGHTLY_REPORT_REFRESH_SQL,
 }
 
 
