@@ -17,6 +17,8 @@ from adlens.operators.skew import join_hot
 from adlens.schema import DEVICE_ID_COLUMNS
 from adlens.session import checkpoint_dir
 
+#: Most covered sets of identifiers that are sent to every task, some 50 MB; beyond it the log is shuffled.
+SENT_TO_TASKS = 500_000
 HASH_COLUMNS = [f"{column}{kind}" for kind in ("md5", "sha1") for column in DEVICE_ID_COLUMNS]
 
 
@@ -62,10 +64,18 @@ def find_covered(log: DataFrame, requests: DataFrame) -> Erasure:
     return Erasure(groups, marks, covered(log, marks).checkpoint(eager=True))
 
 
-def without_covered(log: DataFrame, hits: DataFrame) -> DataFrame:
-    """The log without covered records; all others stay as they are, repeated ones too."""
+def without_covered(log: DataFrame, hits: DataFrame, sent_to_tasks: int = SENT_TO_TASKS) -> DataFrame:
+    """The log without covered records; all others stay as they are, repeated ones too.
+
+    Few covered sets of identifiers go to every task, so the log is only scanned.
+    """
+    erased = hits.select("carrier").distinct()
     keyed = log.withColumn("carrier", carrier())
-    return join_hot(keyed, hits.select("carrier").distinct(), ["carrier"], "sessionid", "left_anti").select(*log.columns)
+    if erased.count() <= sent_to_tasks:
+        kept = keyed.join(F.broadcast(erased), "carrier", "left_anti")
+    else:
+        kept = join_hot(keyed, erased, ["carrier"], "sessionid", "left_anti")
+    return kept.select(*log.columns)
 
 
 def erasure_report(found: Erasure) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import glob
 import hashlib
+import io
 import os
 from collections import defaultdict
 
@@ -38,6 +40,14 @@ def test_lines_sent_again_are_billed_once_and_odd_prices_go_to_review(spark, scr
     assert billing.invoices(billing.won_ads(lines.where("false"))).isEmpty()
 
 
+def plan_of(df) -> str:
+    """The physical plan as ``explain`` prints it, the log's side of a join first."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def erased_by_hand(records: list[dict], asked: set[str]) -> tuple[dict, list[int]]:
     """Requests, identifiers and erased rows per group, and the places of the rows that stay."""
     parent: dict = {}
@@ -82,6 +92,9 @@ def test_erasure_matches_a_search_record_by_record(spark, scratch):
     written = spark.read.schema(log.schema).parquet(f"{scratch}/log")
     assert_same_rows(rows(written), [tuple(records[i].values()) for i in stay])
     assert jobs.erase_devices(written, asked, f"{scratch}/again").isEmpty()
+    hits = erasure.find_covered(log, asked).hits
+    assert_same_rows(rows(erasure.without_covered(log, hits, sent_to_tasks=0)), rows(written))
+    assert "Exchange hashpartitioning" not in plan_of(erasure.without_covered(log, hits)).split("BroadcastExchange")[0]
 
 
 def test_nights_correct_only_the_days_they_touch_and_can_be_repeated(spark, scratch):
