@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from adlens.llm import near
 from adlens.llm.exact import drop_exact_duplicates, exact_duplicates
+from adlens.llm.keyfilter import build_filter, passes
 from adlens.llm.lines import drop_frequent_lines
 from adlens.llm.near import drop_near_duplicates, linked_sets, near_duplicates
 from adlens.llm.passages import shared_passages
@@ -123,6 +125,15 @@ def test_linked_sets_match_all_pairs_among_many_unrelated_ones():
     assert linked_sets(np.array(sum(sets, []), np.uint64), np.array([len(s) for s in sets])).tolist() == expected
 
 
+def test_key_filter_grows_with_its_keys(spark):
+    """With many keys it still holds back most others, so few hopeless paragraphs are stored and shuffled."""
+    count = 12_000_000
+    bitmap = build_filter(spark.range(count).select(F.xxhash64("id").alias("key")), "key", count).value
+    hashed = lambda start: np.array([r.key for r in spark.range(start, start + 20_000).select(F.xxhash64("id").alias("key")).collect()]).view(np.uint64)
+    assert passes(bitmap, hashed(count // 2)).all()
+    assert passes(bitmap, hashed(count)).mean() < 0.05
+
+
 def test_shared_passages_are_found_in_the_middle_of_texts(spark):
     rng = random.Random(9)
     passage = " ".join(prose(rng, 80))
