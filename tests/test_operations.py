@@ -97,6 +97,16 @@ def test_erasure_matches_a_search_record_by_record(spark, scratch):
     assert "Exchange hashpartitioning" not in plan_of(erasure.without_covered(log, hits)).split("BroadcastExchange")[0]
 
 
+def test_the_search_for_covered_records_puts_no_join_condition_below_the_count(spark):
+    columns = ", ".join(f"{c} string" for c in (*DEVICE_ID_COLUMNS, *erasure.HASH_COLUMNS))
+    log = spark.createDataFrame([("made up",) + ("",) * 14, (None,) * 15], columns)
+    marks = spark.createDataFrame([("group", "imei", "made up")], "component string, kind string, mark string")
+    found = erasure.covered(log.unionByName(log), marks)
+    counted = plan_of(found).split("partial_count(1)")
+    assert len(counted) == 2 and "pmod" not in counted[1]
+    assert [(r.component, r.cnt) for r in found.collect()] == [("group", 2)]
+
+
 def test_nights_correct_only_the_days_they_touch_and_can_be_repeated(spark, scratch):
     """Made-up deliveries: the second night brings a late line for the first day, and a line without a time."""
     request = {"requestmode": 1, "processnode": 2, "provincename": "P", "cityname": ""}
