stream_click_attribution: read and parse each arriving line once

Symptom: every micro-batch read and parsed all arriving lines three times: for the list of clicks, and for either side of the join with impressions.
Evidence: the plan had three scans of the same files, and the scans took most of the CPU time of a batch.
Fix: clicks and impressions are picked in one scan and dealt out by line id; all three uses read that one shuffle. Late lines, state and results are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 545 -> 342 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.50 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1858 -> 836 s, shuffle 0.23 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 25.51 -> 15.00 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 516 -> 322 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -29,12 +29,17 @@ def start_click_attribution(
 
     ``lines`` are raw lines with ``line_id`` and ``received_at``. Lines that arrive
     ``lateness`` behind the latest one or earlier may go unmatched. Memory grows with
-    the lines of ``apart`` and ``lateness``, not with the age of the stream.
+    the lines of ``apart`` and ``lateness``, not with the age of the stream. Each line
+    is read and parsed once; only clicks and impressions are shuffled.
     """
-    events = ingest.typed_log(lines, keep=["line_id", "received_at"]).withWatermark("received_at", lateness).withColumn("time", request_time())
-    clicks = events.where(CLICK).select(
+    log = ingest.typed_log(lines, keep=["line_id", "received_at"]).withColumn("time", request_time())
+    events = log.where(f"({CLICK}) OR ({IMPRESSION})").select(
+        F.expr(CLICK).alias("clicked"), F.struct("line_id", "sessionid", "time", "received_at").alias("event")).repartition("event.line_id")
+    # A plain filter would move below the shuffle, and Spark would then read and parse every line once for each use.
+    chosen = lambda kind: events.select(F.inline(F.when(kind, F.array("event")))).withWatermark("received_at", lateness)
+    clicks = chosen(F.col("clicked")).select(
         F.col("line_id").alias("click_line_id"), "sessionid", F.col("time").alias("click_time"), F.col("received_at").alias("clicked_at"))
-    shown = events.where(IMPRESSION).where("sessionid <> '' AND time IS NOT NULL").select(
+    shown = chosen(~F.col("clicked")).where("sessionid <> '' AND time IS NOT NULL").select(
         F.col("line_id").alias("impression_line_id"), F.col("sessionid").alias("session"), F.col("time").alias("impression_time"), F.col("received_at").alias("shown_at"))
     near = f"shown_at BETWEEN clicked_at - INTERVAL {apart} AND clicked_at + INTERVAL {apart}"
     matches = clicks.join(shown, F.expr(f"session = sessionid AND {near} AND impression_time <= click_time"))

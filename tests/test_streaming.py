@@ -88,6 +88,26 @@ def test_lines_that_can_no_longer_match_are_forgotten(spark, scratch):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4  # the lines of the last day
 
 
+def test_lines_are_read_once_for_clicks_and_impressions(spark, scratch):
+    """Made-up lines: re-sent ones, and some without a session, a valid time, enough fields or any text."""
+    def line(number, mode, session="s", time="2026-12-01 10:00:05", effective="1"):
+        fields = [""] * 85
+        fields[0], fields[8], fields[11], fields[30] = session, str(mode), time, effective
+        return number, ",".join(fields)
+
+    lines = [
+        line(1, 2, time="2026-12-01 10:00:01"), line(2, 2, time="2026-12-01 10:00:01"), line(3, 3), line(4, 3), line(5, 3, session=""), line(6, 2, session=""),
+        line(7, 3, time="today"), line(8, 2, time=""), line(9, 3, effective="0"), line(10, 1), (11, "3,1"), (12, ""), (13, None), line(14, 3, session="t"),
+    ]
+    spark.createDataFrame(lines, "line_id long, value string").selectExpr(
+        "line_id", "'f' AS source_file", "TIMESTAMP'2026-12-01 11:00:00' AS received_at", "value").write.parquet(f"{scratch}/landing")
+    query = attribution.start_click_attribution(read_line_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/checkpoint")
+    jobs.run(query)
+    found = {r.click_line_id: (r.impression_line_id, r.seconds_to_click) for r in attribution.read_click_attribution(spark, f"{scratch}/out").collect()}
+    assert found == {3: (1, 4), 4: (1, 4), 5: (None, None), 7: (None, None), 14: (None, None)}
+    assert sum(batch["numInputRows"] for batch in query.recentProgress) == len(lines)
+
+
 def test_running_hourly_kpis_accept_late_lines(spark, scratch):
     lines, out = _run(spark, scratch, jobs.start_hourly_region_kpis)
     got = read_changelog(spark, out, ["provincename", "cityname", "request_hour"])
