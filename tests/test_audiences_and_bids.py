@@ -56,6 +56,18 @@ def test_slot_tags_of_audience_profiles_agree_with_tag_profiles(spark):
     assert slots == {(r.device_id, tag): cnt for r in profiles for tag, cnt in r.tags.items()}
 
 
+def test_audience_profiles_name_tag_types_after_the_shuffle(spark):
+    """Made-up records: one twice, one with a repeated keyword, and some without tags or a device."""
+    events = [("d", 5, "A", "x|y|x"), ("d", 5, "A", "x|y|x"), ("d", 12, "a", "|x "), ("e", None, "", None), ("f", -1, None, ""), ("", 5, "A", "x"), (None, 5, "A", "x")]
+    profile = audiences.audience_profile(made_up(spark, spark.createDataFrame(events, "imei string, adspacetype int, appid string, keywords string")))
+    assert sorted(rows(profile)) == [
+        ("d", "appid", "A", 2), ("d", "appid", "a", 1), ("d", "keyword", "x", 2), ("d", "keyword", "x ", 1), ("d", "keyword", "y", 2),
+        ("d", "slot", "LC05", 2), ("d", "slot", "LC12", 1), ("f", "slot", "LC0-1", 1),
+    ]
+    shuffles = [step for step in profile._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in step]
+    assert shuffles and not any("tag_type" in step for step in shuffles)
+
+
 def test_lookalikes_beat_a_popularity_ranking(spark):
     """Made-up devices: those with odd numbers use other apps, and some of them click the advertiser's ads."""
     device, odd = F.col("id") % 1500, F.col("id") % 2
