stream_click_attribution: split each arriving line once

Symptom: reading a batch of lines took most of its CPU time although few columns of a line are needed.
Evidence: Spark had moved the conditions on request mode and effectiveness down to the scan, where each of them split the whole line of 85 fields anew, several times a line.
Fix: clicks and impressions are chosen after the line has been split, so both conditions look at fields that are already there. Results are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 545 -> 342 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.50 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1858 -> 836 s, shuffle 0.23 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 25.51 -> 15.00 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 516 -> 322 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -8,7 +8,7 @@ and reading the table picks the match that counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,15 @@ from adlens.streaming.jobs import _start
 APART, LATENESS = "24 hours", "1 hour"
 
 
+def _rows_where(condition: Column, *columns: Column | str) -> Column:
+    """``columns`` of the rows that meet ``condition``, chosen where this stands in the plan.
+
+    Spark moves a plain filter down to the scan. There each condition would split the
+    line again for every field it names, and clicks and impressions would be read apart.
+    """
+    return F.inline(F.when(condition, F.array(F.struct(*columns))))
+
+
 def start_click_attribution(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, processing_time: str = "1 minute",
     apart: str = APART, lateness: str = LATENESS,
@@ -32,11 +41,11 @@ def start_click_attribution(
     the lines of ``apart`` and ``lateness``, not with the age of the stream. Each line
     is read and parsed once; only clicks and impressions are shuffled.
     """
-    log = ingest.typed_log(lines, keep=["line_id", "received_at"]).withColumn("time", request_time())
-    events = log.where(f"({CLICK}) OR ({IMPRESSION})").select(
-        F.expr(CLICK).alias("clicked"), F.struct("line_id", "sessionid", "time", "received_at").alias("event")).repartition("event.line_id")
-    # A plain filter would move below the shuffle, and Spark would then read and parse every line once for each use.
-    chosen = lambda kind: events.select(F.inline(F.when(kind, F.array("event")))).withWatermark("received_at", lateness)
+    log = ingest.typed_log(lines, keep=["line_id", "received_at"])
+    events = log.select(_rows_where(
+        F.expr(f"({CLICK}) OR ({IMPRESSION})"), F.expr(CLICK).alias("clicked"), "line_id", "sessionid", request_time().alias("time"), "received_at",
+    )).repartition("line_id")
+    chosen = lambda kind: events.select(_rows_where(kind, "line_id", "sessionid", "time", "received_at")).withWatermark("received_at", lateness)
     clicks = chosen(F.col("clicked")).select(
         F.col("line_id").alias("click_line_id"), "sessionid", F.col("time").alias("click_time"), F.col("received_at").alias("clicked_at"))
     shown = chosen(~F.col("clicked")).where("sessionid <> '' AND time IS NOT NULL").select(

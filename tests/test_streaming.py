@@ -88,7 +88,7 @@ def test_lines_that_can_no_longer_match_are_forgotten(spark, scratch):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4  # the lines of the last day
 
 
-def test_lines_are_read_once_for_clicks_and_impressions(spark, scratch):
+def test_lines_are_read_once_for_clicks_and_impressions(spark, scratch, capsys):
     """Made-up lines: re-sent ones, and some without a session, a valid time, enough fields or any text."""
     def line(number, mode, session="s", time="2026-12-01 10:00:05", effective="1"):
         fields = [""] * 85
@@ -101,11 +101,19 @@ def test_lines_are_read_once_for_clicks_and_impressions(spark, scratch):
     ]
     spark.createDataFrame(lines, "line_id long, value string").selectExpr(
         "line_id", "'f' AS source_file", "TIMESTAMP'2026-12-01 11:00:00' AS received_at", "value").write.parquet(f"{scratch}/landing")
-    query = attribution.start_click_attribution(read_line_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/checkpoint")
-    jobs.run(query)
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")  # the last plan is then that of the lines
+    try:
+        query = attribution.start_click_attribution(read_line_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/checkpoint")
+        jobs.run(query)
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
     found = {r.click_line_id: (r.impression_line_id, r.seconds_to_click) for r in attribution.read_click_attribution(spark, f"{scratch}/out").collect()}
     assert found == {3: (1, 4), 4: (1, 4), 5: (None, None), 7: (None, None), 14: (None, None)}
     assert sum(batch["numInputRows"] for batch in query.recentProgress) == len(lines)
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "split(value" in plan and "RLIKE(split(" not in plan  # fields come from a line that is already split
 
 
 def test_running_hourly_kpis_accept_late_lines(spark, scratch):
